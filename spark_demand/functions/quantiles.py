@@ -26,7 +26,7 @@ def level_position(level: float, levels: Sequence[float] = LEVELS) -> int:
 def pick_level(quantiles: Column | str, level: float, levels: Sequence[float] = LEVELS) -> Column:
     """The element of a quantile array holding ``level``, as a double."""
     col = F.col(quantiles) if isinstance(quantiles, str) else quantiles
-    return F.element_at(col, level_position(level, levels)).cast("double")
+    return F.try_element_at(col, F.lit(level_position(level, levels))).cast("double")
 
 
 def mean_of_levels(quantiles: Column | str) -> Column:
@@ -46,8 +46,8 @@ def interpolated_quantile(sorted_values: Column, p: float) -> Column:
     pos = (n - 1).cast("double") * F.lit(float(p))
     lo = F.floor(pos)
     hi = F.ceil(pos)
-    v_lo = F.element_at(sorted_values, (lo + 1).cast("int")).cast("double")
-    v_hi = F.element_at(sorted_values, (hi + 1).cast("int")).cast("double")
+    v_lo = F.try_element_at(sorted_values, (lo + 1).cast("int")).cast("double")
+    v_hi = F.try_element_at(sorted_values, (hi + 1).cast("int")).cast("double")
     return F.when(n > 0, v_lo + (v_hi - v_lo) * (pos - lo))
 
 

@@ -162,3 +162,18 @@ def forecast_trend(saved: DataFrame, keys: tuple[str, ...] = ("run_id",)) -> Dat
         .groupBy(*keys, "date", F.col("menu").alias("item"))
         .agg(*mean_with_interval(value))
     )
+
+
+def forecast_actuals(saved: DataFrame, daily: DataFrame, last_date: Column) -> DataFrame:
+    """Saved rows dated on or before ``last_date`` with the units actually sold.
+
+    ``daily`` is the daily demand (``item, date, quantity``); a forecast whose
+    item sold nothing that day gets 0.  Both sides are keyed by item and
+    date, so the join shuffles on that pair and adaptive execution may turn
+    it into a broadcast when the forecast side is small.
+    """
+    past = saved.where(F.col("date") <= last_date)
+    sold = daily.select(F.col("item").alias("menu"), "date", F.col("quantity").alias("_sold"))
+    return past.join(sold, ["menu", "date"], "left").withColumn(
+        "actual", F.coalesce(F.col("_sold"), F.lit(0)).cast("long")
+    ).drop("_sold")

@@ -109,27 +109,24 @@ def distinct_items(sales: DataFrame) -> DataFrame:
     return normalize_sales(sales).select("item").distinct()
 
 
-def item_dictionary(items: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Dense 0-based ``item_id`` per ``item`` in ascending code-point order.
-
-    The distinct names are range-partitioned and sorted within each range,
-    so every task sorts only its slice.  A name's id is the count of names in
-    earlier ranges (a table with one row per range, small by construction)
-    plus its position within its own range.  Spark's string order is binary
-    UTF-8, which equals code-point order, so ``"10"`` sorts before ``"2"``
-    and upper case before lower case.
+def global_positions(df: DataFrame, *order: Column, partitions: int | None = None) -> DataFrame:
+    """Add ``_position``, the 0-based place of each row in a total ``order``.
+
+    This is a distributed ``row_number`` over the whole table: rows are
+    range-partitioned on the order and sorted within each range, so every
+    task sorts only its slice.  A row's place is the number of rows in
+    earlier ranges (a table with one row per range, small by construction
+    and broadcast) plus its position within its own range.  The order must
+    be total (ties broken) for the result to be deterministic.
     """
-    spark = items.sparkSession
+    spark = df.sparkSession
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    names = items.select("item").where(F.col("item").isNotNull()).distinct()
     ranged = (
-        names.repartitionByRange(max(1, partitions), "item")
-        .sortWithinPartitions("item")
-        .select(
-            "item",
-            F.spark_partition_id().alias("_range"),
-            F.monotonically_increasing_id().alias("_row"),
+        df.repartitionByRange(max(1, partitions), *order)
+        .sortWithinPartitions(*order)
+        .withColumns(
+            {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
         )
         .withColumn("_pos", F.col("_row") - F.shiftleft(F.col("_range").cast("long"), 33))
     )
@@ -141,11 +138,26 @@ def item_dictionary(items: DataFrame, partitions: int | None = None) -> DataFram
             F.lit(0),
         ).alias("_offset"),
     )
-    return ranged.join(F.broadcast(offsets), "_range").select(
-        "item", (F.col("_offset") + F.col("_pos")).cast("int").alias("item_id")
+    return (
+        ranged.join(F.broadcast(offsets), "_range")
+        .withColumn("_position", F.col("_offset") + F.col("_pos"))
+        .drop("_range", "_row", "_pos", "_offset")
     )
 
 
+def item_dictionary(items: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Dense 0-based ``item_id`` per ``item`` in ascending code-point order.
+
+    Built with :func:`global_positions`, so no single task sorts the whole
+    catalogue.  Spark's string order is binary UTF-8, which equals
+    code-point order: ``"10"`` sorts before ``"2"`` and upper case before
+    lower case.
+    """
+    names = items.select("item").where(F.col("item").isNotNull()).distinct()
+    ranked = global_positions(names, F.col("item"), partitions=partitions)
+    return ranked.select("item", F.col("_position").cast("int").alias("item_id"))
+
+
 def attach_item_id(df: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Add ``item_id`` by exact name; a name not in the dictionary gets null."""
     return df.join(dictionary, "item", "left")

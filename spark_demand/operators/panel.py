@@ -11,8 +11,9 @@ Scale notes:
 * Counting is a two-phase hash aggregate: each task combines its rows before
   the shuffle, so a best-selling item that holds a third of the log ships one
   row per task and day, not a third of the log.
-* Table-wide bounds (first and last sale day) are scalar subqueries: Spark
-  computes them once and inlines them as constants, with no join.
+* Table-wide bounds (first and last sale day) are computed once per log by
+  one small aggregate and then used as constants, with no join; see
+  :func:`sale_day_bounds`.
 * Item ids come from a range-partitioned sort, so no single task ever sorts
   the whole catalogue; see :func:`item_dictionary`.
 * Gap filling never joins against a calendar grid: a per-item window finds
@@ -21,6 +22,8 @@ Scale notes:
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,14 +63,34 @@ def daily_demand(sales: DataFrame) -> DataFrame:
 # --- bounds -----------------------------------------------------------------
 
 
+_BOUNDS: "weakref.WeakKeyDictionary[DataFrame, tuple]" = weakref.WeakKeyDictionary()
+
+
+def sale_day_bounds(sales: DataFrame) -> tuple:
+    """``(first, last)`` valid sale day of a sales log, as Python dates.
+
+    Both come from one aggregate over the log's two bound columns (with the
+    null filters pushed to the scan) and are remembered for the DataFrame,
+    so a query that needs them in many places scans for them once and then
+    carries them as constants: constant folding and partition pruning of
+    date-partitioned logs apply.  An empty log gives ``(None, None)``.
+    """
+    cached = _BOUNDS.get(sales)
+    if cached is None:
+        row = normalize_sales(sales).agg(F.min("date").alias("first"), F.max("date").alias("last")).first()
+        cached = (row["first"], row["last"]) if row is not None else (None, None)
+        _BOUNDS[sales] = cached
+    return cached
+
+
 def first_sale_day(sales: DataFrame) -> Column:
-    """The earliest valid sale day, as a scalar subquery column."""
-    return normalize_sales(sales).select(F.min("date")).scalar()
+    """The earliest valid sale day, as a date constant."""
+    return F.lit(sale_day_bounds(sales)[0]).cast("date")
 
 
 def last_sale_day(sales: DataFrame) -> Column:
-    """The latest valid sale day, as a scalar subquery column."""
-    return normalize_sales(sales).select(F.max("date")).scalar()
+    """The latest valid sale day, as a date constant."""
+    return F.lit(sale_day_bounds(sales)[1]).cast("date")
 
 
 def panel_bounds(sales: DataFrame) -> DataFrame:

@@ -30,9 +30,12 @@ from spark_demand.operators.windows import scoring_windows
 
 
 def context_quantiles(context: Column, levels: Sequence[float] = LEVELS) -> Column:
-    """Interpolated quantiles of a context array (nulls dropped first)."""
-    clean = F.array_sort(F.filter(context, lambda x: x.isNotNull()))
-    return interpolated_quantiles(clean, levels)
+    """Interpolated quantiles of a null-free context array.
+
+    ``sort_array`` is a plain expression, so sorting stays in generated code
+    (a lambda-based sort would fall back to interpretation).
+    """
+    return interpolated_quantiles(F.sort_array(context), levels)
 
 
 def expand_steps(windows: DataFrame, horizon_days: int) -> DataFrame:
@@ -45,7 +48,8 @@ def expand_steps(windows: DataFrame, horizon_days: int) -> DataFrame:
 
 def score_empirical(windows: DataFrame, horizon_days: int = PREDICTION_DAYS, levels: Sequence[float] = LEVELS) -> DataFrame:
     """Empirical forecasts of every window: ``item, origin_date, step, date, quantiles``."""
-    scored = windows.select("item", "origin_date", context_quantiles(F.col("context"), levels).alias("quantiles"))
+    sorted_ctx = windows.select("item", "origin_date", F.sort_array("context").alias("_sorted"))
+    scored = sorted_ctx.select("item", "origin_date", interpolated_quantiles(F.col("_sorted"), levels).alias("quantiles"))
     return expand_steps(scored, horizon_days).select("item", "origin_date", "step", "date", "quantiles")
 
 
@@ -96,7 +100,7 @@ def empirical_week_forecast(
         ).alias("_values"),
     )
     levels = (band[0], 0.5, band[1])
-    quantiles = padded.select("item", interpolated_quantiles(F.array_sort("_values"), levels).alias("_q"))
+    quantiles = padded.select("item", interpolated_quantiles(F.sort_array("_values"), levels).alias("_q"))
     steps = quantiles.select(
         "item", "_q", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("step")
     )

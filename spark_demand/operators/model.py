@@ -27,17 +27,23 @@ the order in which partitions finish.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spark_demand import CONTEXT_DAYS, LEVELS, TRAINING_HORIZON_DAYS
 
+# Functions of this module run inside Python tasks; pickling them by value
+# lets executors run them without the package being installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FEATURES = ("bias", "context_quantile", "same_weekday_mean", "last_week_mean")
 BASELINE_WEIGHTS = (0.0, 1.0, 0.0, 0.0)
 _CHUNK = 2048

@@ -7,9 +7,11 @@ cannot be pivot columns, and items too short to forecast.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,6 +19,10 @@ from pyspark.sql import types as T
 from spark_demand import CONTEXT_DAYS, PREDICTION_DAYS
 from spark_demand.operators.panel import global_positions, normalize_sales
 
+# Functions of this module run inside Python tasks; pickling them by value
+# lets executors run them without the package being installed there.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 RESERVED_PIVOT_NAMES = ("date", "weekday", "total")
 """Lower-case names a pivot report already uses for its own columns."""
 

@@ -156,8 +156,17 @@ FROM ({_USABLE})
 
 
 def pivot_by_date(spark: SparkSession, root: str) -> DataFrame:
-    """Summed point forecast per run, date and item (the date pivot, long form)."""
-    return R.pivot_by_date_long(_saved(spark, root))
+    """Summed point forecast per run, date and item (the date pivot, long form).
+
+    The wide form, dates ascending and one column per item in code-point
+    order, is written as one CSV per run; the long form is returned.
+    """
+    from spark_demand.sources.writers import pivot_lines, write_pivot_csv
+    from spark_demand.workspace import run_folder
+
+    long = R.pivot_by_date_long(_saved(spark, root))
+    write_pivot_csv(pivot_lines(long, "run_id", "date", "item", "quantity"), "run_id", run_folder(spark, "date_pivot"))
+    return long
 
 
 PIVOT_BY_DATE_SQL = f"""

@@ -67,3 +67,18 @@ def point_errors(df: DataFrame, keys: Sequence[str], actual: Column, prediction:
         F.count_if(y == 0).cast("long").alias("zero_actuals"),
         F.count(F.lit(1)).alias("rows"),
     )
+
+
+def band_coverage(df: DataFrame, keys: Sequence[str], actual: Column, lower: Column, upper: Column) -> DataFrame:
+    """Share of actuals inside ``[lower, upper]`` per ``keys``, with counts below and above.
+
+    For a well calibrated 10-90% band about 80% of actuals fall inside and
+    about 10% on each side.
+    """
+    y = actual.cast("double")
+    return df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if((y >= lower) & (y <= upper)).cast("long").alias("inside"),
+        F.count_if(y < lower).cast("long").alias("below"),
+        F.count_if(y > upper).cast("long").alias("above"),
+    ).withColumn("coverage", F.col("inside") / F.col("rows"))

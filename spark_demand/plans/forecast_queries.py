@@ -342,3 +342,21 @@ ENCODE_LABELS_SQL = f"""
 SELECT m.menu, d.item_id AS code, d.item_id IS NOT NULL AS seen
 FROM (SELECT DISTINCT menu FROM menu_forecasts) m LEFT JOIN ({_DICT}) d ON d.item = m.menu
 """
+
+
+def band_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per saved run, how often the units sold fell inside its 10-90% band."""
+    rows = _actuals(spark, root).where(F.col("quantiles").isNotNull() & (F.size("quantiles") == len(LEVELS)))
+    return M.band_coverage(
+        rows, ["run_id"], F.col("actual"), pick_level("quantiles", 0.1), pick_level("quantiles", 0.9)
+    ).select("run_id", "rows", "inside", "below", "above", "coverage")
+
+
+BAND_COVERAGE_SQL = f"""
+SELECT run_id, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE actual >= CAST(quantiles[2] AS DOUBLE) AND actual <= CAST(quantiles[6] AS DOUBLE)) AS inside,
+       COUNT(*) FILTER (WHERE actual < CAST(quantiles[2] AS DOUBLE)) AS below,
+       COUNT(*) FILTER (WHERE actual > CAST(quantiles[6] AS DOUBLE)) AS above,
+       COUNT(*) FILTER (WHERE actual >= CAST(quantiles[2] AS DOUBLE) AND actual <= CAST(quantiles[6] AS DOUBLE)) / COUNT(*) AS coverage
+FROM ({_ACTUALS}) WHERE quantiles IS NOT NULL AND len(quantiles) = 7 GROUP BY run_id
+"""

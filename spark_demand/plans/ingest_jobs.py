@@ -157,7 +157,9 @@ TARGET_SCHEMA = T.StructType(
 BATCH_LOG_SCHEMA = T.StructType([T.StructField("batch_day", T.DateType()), T.StructField("version", T.LongType())])
 
 
-def merge_daily_batches(spark: SparkSession, raw_sales: DataFrame, state: str) -> DataFrame:
+def merge_daily_batches(
+    spark: SparkSession, raw_sales: DataFrame, state: str, max_batches: int | None = None
+) -> DataFrame:
     """Merge every not-yet-merged day of logged lines into the demand table.
 
     A batch is the set of lines whose ``recorded_at`` falls on one calendar
@@ -166,7 +168,9 @@ def merge_daily_batches(spark: SparkSession, raw_sales: DataFrame, state: str) -
     plus those counts (existing keys add up, new keys are inserted), and
     only then are the batches logged with that version.  Rerunning after a
     stop rebuilds the same version from the last logged one, so no batch is
-    ever counted twice.  Returns the current table.
+    ever counted twice.  With ``max_batches`` only that many of the oldest
+    pending days are merged, for running one day at a time.  Returns the
+    current table.
     """
     log_path = f"{state}/batches"
     log = _read_or_empty(spark, log_path, BATCH_LOG_SCHEMA)
@@ -179,6 +183,11 @@ def merge_daily_batches(spark: SparkSession, raw_sales: DataFrame, state: str) -
     valid = lines.where(P.is_valid_sale()).withColumn("date", F.to_date("ts"))
     applied = log.select("batch_day")
     pending = valid.join(applied, "batch_day", "left_anti")
+    if max_batches is not None:
+        # One row per pending day: at most the number of days in the log.
+        days = pending.select("batch_day").distinct().orderBy("batch_day").limit(max_batches)
+        chosen = [r["batch_day"] for r in days.collect()]
+        pending = pending.where(F.col("batch_day").isin(*chosen)) if chosen else pending.where(F.lit(False))
     deltas = pending.groupBy("batch_day", "item", "date").agg(F.count(F.lit(1)).alias("quantity"))
     _write_units(deltas, f"{state}/deltas", "batch_day")
 
@@ -191,6 +200,8 @@ def merge_daily_batches(spark: SparkSession, raw_sales: DataFrame, state: str) -
         ]
     )
     written = spark.read.schema(delta_schema).parquet(f"{state}/deltas").join(applied, "batch_day", "left_anti")
+    if max_batches is not None:
+        written = written.where(F.col("batch_day").isin(*chosen)) if chosen else written.where(F.lit(False))
     new_batches = written.select("batch_day").distinct()
     if new_batches.limit(1).count() == 0:
         if current is None:

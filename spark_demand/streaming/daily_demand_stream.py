@@ -20,6 +20,8 @@ replays a batch never counts it twice.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -92,21 +94,28 @@ class DailyDemandStream:
             F.count_if(~F.col("is_late")).cast("long").alias("quantity"),
             F.count_if(F.col("is_late")).cast("long").alias("late"),
         )
-        _write_batch(counts.withColumn("batch_id", F.lit(batch_id).cast("long")), self.deltas)
+        # Sorted by day, so the date filters of later emissions skip row groups.
+        _write_batch(
+            counts.withColumn("batch_id", F.lit(batch_id).cast("long")).sortWithinPartitions("date"), self.deltas
+        )
 
         previous = done.agg(F.max("max_recorded_at")).first()[0]
         seen = batch.agg(F.max("recorded_at")).first()[0]
         reached = max([t for t in (previous, seen) if t is not None], default=None)
-        if reached is not None:
-            # Days whose third midnight the log has reached, not emitted before.
-            closed = F.to_timestamp_ntz(F.date_add("date", LATE_AFTER_DAYS)) <= F.lit(reached)
-            emitted = _read(spark, self.final, COUNTS_SCHEMA).select("item", "date")
+        if reached is not None and reached != previous:
+            # A day closes when the log reaches the midnight starting its third
+            # day after: date <= day(reached) - 3.  Days closed before this
+            # batch satisfy date <= day(previous) - 3, so only the days in
+            # between are emitted now, read with date filters the scan can use.
+            newest = reached.date() - dt.timedelta(days=LATE_AFTER_DAYS)
+            window = F.col("date") <= F.lit(newest)
+            if previous is not None:
+                window = window & (F.col("date") > F.lit(previous.date() - dt.timedelta(days=LATE_AFTER_DAYS)))
             totals = (
                 _read(spark, self.deltas, COUNTS_SCHEMA)
-                .where(closed)
+                .where(window)
                 .groupBy("item", "date")
                 .agg(F.sum("quantity").alias("quantity"), F.sum("late").alias("late"))
-                .join(emitted, ["item", "date"], "left_anti")
             )
             _write_batch(totals.withColumn("batch_id", F.lit(batch_id).cast("long")), self.final)
         marker = spark.createDataFrame([(reached, batch_id)], PROGRESS_SCHEMA)

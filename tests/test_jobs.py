@@ -149,3 +149,12 @@ def test_forecast_job_rows(spark, data_dir):
         assert r.origin_date == last and r.date == last + dt.timedelta(days=r.step)
         assert r.time_idx == (r.date - first).days
         assert r.forecast == r.quantiles[3] and r.lower == r.quantiles[1] and r.upper == r.quantiles[5]
+
+
+def test_upsert_one_day_at_a_time_matches_bulk(spark, data_dir, scratch_dir):
+    raw = read_pos_sales(spark, f"{data_dir}/sf0.001").where(F.to_date("recorded_at") < F.lit(dt.date(2024, 1, 8)))
+    for _ in range(10):
+        table = IJ.merge_daily_batches(spark, raw, scratch_dir, max_batches=1)
+    expected = P.daily_demand(P.bind_sales(raw))
+    assert table.select("item", "date", "quantity").exceptAll(expected).count() == 0
+    assert table.count() == expected.count()

@@ -177,3 +177,15 @@ def forecast_actuals(saved: DataFrame, daily: DataFrame, last_date: Column) -> D
     return past.join(sold, ["menu", "date"], "left").withColumn(
         "actual", F.coalesce(F.col("_sold"), F.lit(0)).cast("long")
     ).drop("_sold")
+
+
+def mean_over_steps(forecasts: DataFrame, keys: tuple[str, ...] = ("item", "origin_date"), levels: int = 7) -> DataFrame:
+    """Mean of each quantile level over a window's steps: ``*keys, level_means``.
+
+    This is the reduction the original scoring applied by mistake (over the
+    step axis instead of the quantile axis); it is kept as its own,
+    correctly labelled result so the two can be compared.
+    """
+    aggs = [F.avg(F.try_element_at("quantiles", F.lit(i + 1))).alias(f"_m{i}") for i in range(levels)]
+    grouped = forecasts.groupBy(*keys).agg(*aggs)
+    return grouped.select(*keys, F.array(*[F.col(f"_m{i}") for i in range(levels)]).alias("level_means"))

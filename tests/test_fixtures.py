@@ -150,3 +150,10 @@ def test_other_session_time_zone_keeps_days(spark, sales):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert ("bun", D(2024, 3, 1)) in got and ("bun", D(2024, 3, 2)) in got
+
+
+def test_mean_over_steps_is_labelled_by_level(spark):
+    rows = [("tea", D(2024, 3, 1), 1, [1.0, 2.0, 6.0]), ("tea", D(2024, 3, 1), 2, [3.0, 4.0, 8.0])]
+    df = spark.createDataFrame(rows, "item string, origin_date date, step int, quantiles array<double>")
+    got = R.mean_over_steps(df, levels=3).first()
+    assert list(got.level_means) == [2.0, 3.0, 7.0]

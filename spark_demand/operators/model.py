@@ -196,7 +196,7 @@ def fit_forecaster(
     levels: Sequence[float] = LEVELS,
     context_days: int = CONTEXT_DAYS,
     horizon_days: int = TRAINING_HORIZON_DAYS,
-    iterations: int = 12,
+    iterations: int = 8,
     epsilon: float = 1e-3,
     ridge: float = 1e-3,
     seed: int = 42,

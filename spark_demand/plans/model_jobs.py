@@ -54,7 +54,7 @@ def train(
     context_days: int = CONTEXT_DAYS,
     horizon_days: int = TRAINING_HORIZON_DAYS,
     holdout_days: int = 30,
-    iterations: int = 12,
+    iterations: int = 8,
     seed: int = 42,
 ) -> TrainResult:
     """Fit the global model on a raw sales log and save it with its preparation.
@@ -68,10 +68,19 @@ def train(
     whose targets the fit never saw.
     """
     sales = P.bind_sales(raw_sales)
-    dropped = raw_sales.where(F.col("sold_at").isNull() | F.col("menu").isNull()).count()
-    first, last = P.sale_day_bounds(sales)
+    # One pass over the raw log gives the dropped-row count and the bounds;
+    # a second writes the daily counts, and everything after reads those.
+    valid_day = F.when(P.is_valid_sale(), F.to_date("ts"))
+    scan = sales.agg(
+        F.count_if(~P.is_valid_sale()).alias("dropped"),
+        F.min(valid_day).alias("first"),
+        F.max(valid_day).alias("last"),
+    ).first()
+    dropped, first, last = scan["dropped"], scan["first"], scan["last"]
+    if last is None:
+        raise ValueError("the sales log has no valid sale")
     cutoff = last - dt.timedelta(days=holdout_days)
-    daily = P.daily_demand(sales)
+    daily = _persist(P.daily_demand(sales), f"{work}/daily_demand")
     series = P.fill_gaps(daily.where(F.col("date") <= F.lit(cutoff)), F.lit(cutoff), "zero")
     # The fit reads the windows once per iteration: spread them over every
     # core and cut their lineage in the shared folder.
@@ -92,7 +101,7 @@ def train(
     full_series = P.fill_gaps(daily, F.lit(last), "zero")
     t = full_series.select(F.datediff("date", F.lit(first)).cast("double").alias("t"))
     stats = t.agg(F.avg("t").alias("m"), F.stddev_pop("t").alias("s")).first()
-    dictionary = P.item_dictionary(P.distinct_items(sales))
+    dictionary = _persist(P.item_dictionary(daily.select("item")), f"{work}/item_dictionary")
     settings = {
         "context_days": context_days,
         "horizon_days": horizon_days,
@@ -109,12 +118,11 @@ def train(
     model.settings = {k: str(v) for k, v in settings.items()}
     S.save_model(spark, model_path, model, dictionary, {"time_idx": (stats["m"] or 0.0, stats["s"] or 0.0)}, settings)
 
-    evaluation = evaluate_at(sales, daily, model, cutoff, last, context_days, horizon_days)
+    evaluation = evaluate_at(daily, model, cutoff, last, context_days, horizon_days)
     return TrainResult(model_path, model, evaluation)
 
 
 def evaluate_at(
-    sales: DataFrame,
     daily: DataFrame,
     model: Mdl.QuantileForecaster,
     origin: dt.date,

@@ -125,12 +125,69 @@ def finalize(pred: np.ndarray) -> np.ndarray:
 # --- distributed fitting --------------------------------------------------------
 
 
-def _pass_function(weights: np.ndarray, levels: Sequence[float], epsilon: float, candidates: Sequence[np.ndarray]):
+def series_arrays(series: DataFrame) -> DataFrame:
+    """Each item's contiguous daily series as one array: ``item, values``.
+
+    An item's array is as long as its calendar span (days), never as long as
+    its sales, so the row stays small however popular the item is.  Fitting
+    cuts windows from these arrays inside the task, which reads about
+    ``L + H`` times less data per pass than stored windows would.
+    """
+    points = F.sort_array(F.collect_list(F.struct("date", "quantity")))
+    return series.groupBy("item").agg(points.alias("_points")).select(
+        "item", F.col("_points.quantity").alias("values")
+    )
+
+
+def _window_chunks(horizon: int):
+    def chunks(batches: Iterator[pd.DataFrame]):
+        for pdf in batches:
+            for start in range(0, len(pdf), _CHUNK):
+                part = pdf.iloc[start : start + _CHUNK]
+                if len(part):
+                    yield _stack(part["context"], 0), _stack(part["target"], horizon)[:, :horizon]
+
+    return chunks
+
+
+def _series_chunks(context: int, horizon: int, last_only: bool):
+    def chunks(batches: Iterator[pd.DataFrame]):
+        ctx_parts, tgt_parts, size = [], [], 0
+        for pdf in batches:
+            for values in pdf["values"]:
+                y = np.asarray(values, dtype=float)
+                m = len(y) - context - horizon + 1
+                if m <= 0:
+                    continue
+                ctx = np.lib.stride_tricks.sliding_window_view(y, context)[:m]
+                tgt = np.lib.stride_tricks.sliding_window_view(y[context:], horizon)[:m]
+                if last_only:
+                    ctx, tgt = ctx[-1:], tgt[-1:]
+                ctx_parts.append(ctx)
+                tgt_parts.append(tgt)
+                size += len(ctx)
+                if size >= _CHUNK:
+                    yield np.concatenate(ctx_parts), np.concatenate(tgt_parts)
+                    ctx_parts, tgt_parts, size = [], [], 0
+        if size:
+            yield np.concatenate(ctx_parts), np.concatenate(tgt_parts)
+
+    return chunks
+
+
+def _pass_function(
+    weights: np.ndarray,
+    levels: Sequence[float],
+    epsilon: float,
+    candidates: Sequence[np.ndarray],
+    chunks,
+):
     """Per-partition sums for one pass over training windows.
 
     Returns, flattened: the majorised normal equations ``A (H,Q,F,F)`` and
     ``b (H,Q,F)`` at ``weights``, then the summed scaled pinball loss
     ``(H,Q)`` of every weight set in ``candidates``, then the window count.
+    ``chunks`` turns the partition's batches into (context, target) blocks.
     """
     H, Q, Fn = weights.shape
     q = np.asarray(levels)
@@ -140,35 +197,37 @@ def _pass_function(weights: np.ndarray, levels: Sequence[float], epsilon: float,
         b = np.zeros((H, Q, Fn))
         losses = np.zeros((len(candidates), H, Q))
         count = 0.0
-        for pdf in batches:
-            for start in range(0, len(pdf), _CHUNK):
-                part = pdf.iloc[start : start + _CHUNK]
-                ctx = _stack(part["context"], 0)
-                if len(ctx) == 0:
-                    continue
-                tgt = _stack(part["target"], H)[:, :H]
-                s, X = design(ctx, H, levels)
-                u = tgt[:, :, None] / s[:, None, None]
-                # Batched over (step, level): X as (H, Q, n, F).
-                Xt = np.ascontiguousarray(X.transpose(1, 2, 0, 3))
-                r = u - np.einsum("nhqf,hqf->nhq", X, weights)
-                a = (s[:, None, None] / (2.0 * np.maximum(np.abs(r), epsilon))).transpose(1, 2, 0)
-                A += np.matmul(Xt.swapaxes(-1, -2), Xt * a[..., None])
-                rhs = a * u.transpose(1, 2, 0) + (q[None, :, None] - 0.5) * s[None, None, :]
-                b += np.matmul(Xt.swapaxes(-1, -2), rhs[..., None])[..., 0]
-                for k, w in enumerate(candidates):
-                    rk = u - np.einsum("nhqf,hqf->nhq", X, w)
-                    losses[k] += (s[:, None, None] * np.maximum(q * rk, (q - 1.0) * rk)).sum(axis=0)
-                count += len(ctx)
+        for ctx, tgt in chunks(batches):
+            s, X = design(ctx, H, levels)
+            u = tgt[:, :, None] / s[:, None, None]
+            # Batched over (step, level): X as (H, Q, n, F).
+            Xt = np.ascontiguousarray(X.transpose(1, 2, 0, 3))
+            r = u - np.einsum("nhqf,hqf->nhq", X, weights)
+            a = (s[:, None, None] / (2.0 * np.maximum(np.abs(r), epsilon))).transpose(1, 2, 0)
+            A += np.matmul(Xt.swapaxes(-1, -2), Xt * a[..., None])
+            rhs = a * u.transpose(1, 2, 0) + (q[None, :, None] - 0.5) * s[None, None, :]
+            b += np.matmul(Xt.swapaxes(-1, -2), rhs[..., None])[..., 0]
+            for k, w in enumerate(candidates):
+                rk = r if w is weights else u - np.einsum("nhqf,hqf->nhq", X, w)
+                losses[k] += (s[:, None, None] * np.maximum(q * rk, (q - 1.0) * rk)).sum(axis=0)
+            count += len(ctx)
         stats = np.concatenate([A.ravel(), b.ravel(), losses.ravel(), [count]])
         yield pd.DataFrame({"stats": [stats.tolist()]})
 
     return run
 
 
-def _sum_stats(windows: DataFrame, fn) -> np.ndarray:
+def _chunks_for(data: DataFrame, context: int, horizon: int, last_only: bool = False):
+    if "values" in data.columns:
+        return data.select("values"), _series_chunks(context, horizon, last_only)
+    if last_only:
+        raise ValueError("last_only needs series arrays")
+    return data.select("context", "target"), _window_chunks(horizon)
+
+
+def _sum_stats(data: DataFrame, fn) -> np.ndarray:
     schema = T.StructType([T.StructField("stats", T.ArrayType(T.DoubleType()))])
-    partial = windows.select("context", "target").mapInPandas(fn, schema)
+    partial = data.mapInPandas(fn, schema)
     summed = (
         partial.select(F.posexplode("stats").alias("pos", "value"))
         .groupBy("pos")
@@ -181,18 +240,26 @@ def _sum_stats(windows: DataFrame, fn) -> np.ndarray:
     return out
 
 
-def candidate_losses(windows: DataFrame, models: Sequence["QuantileForecaster"]) -> tuple[np.ndarray, float]:
-    """Summed scaled pinball loss ``(k, H, Q)`` of each model, in one pass."""
+def candidate_losses(
+    data: DataFrame, models: Sequence["QuantileForecaster"], last_only: bool = False
+) -> tuple[np.ndarray, float]:
+    """Summed scaled pinball loss ``(k, H, Q)`` of each model, in one pass.
+
+    ``data`` is either windows (``context, target``) or series arrays
+    (``values``); with series, ``last_only`` scores only each item's latest
+    complete window.
+    """
     first = models[0]
     H, Q, Fn = first.weights.shape
-    fn = _pass_function(first.weights, first.levels, 1e-3, [m.weights for m in models])
-    stats = _sum_stats(windows, fn)
+    source, chunks = _chunks_for(data, first.context_days, H, last_only)
+    fn = _pass_function(first.weights, first.levels, 1e-3, [m.weights for m in models], chunks)
+    stats = _sum_stats(source, fn)
     off = H * Q * Fn * Fn + H * Q * Fn
     return stats[off:-1].reshape(len(models), H, Q), stats[-1]
 
 
 def fit_forecaster(
-    windows: DataFrame,
+    data: DataFrame,
     levels: Sequence[float] = LEVELS,
     context_days: int = CONTEXT_DAYS,
     horizon_days: int = TRAINING_HORIZON_DAYS,
@@ -201,7 +268,11 @@ def fit_forecaster(
     ridge: float = 1e-3,
     seed: int = 42,
 ) -> QuantileForecaster:
-    """Fit weights on complete training windows (``context``, ``target`` arrays).
+    """Fit weights on complete training windows.
+
+    ``data`` holds either windows (``context``, ``target`` arrays) or each
+    item's series as one array (``values``, see :func:`series_arrays`), from
+    which every complete window is cut inside the tasks.
 
     Starts from the empirical model and runs ``iterations`` majorise-minimise
     steps; a small ridge term pulls the weights toward that start so a step
@@ -214,7 +285,8 @@ def fit_forecaster(
     w0 = w.copy()
     history = []
     for _ in range(iterations):
-        stats = _sum_stats(windows, _pass_function(w, levels, epsilon, [w]))
+        source, chunks = _chunks_for(data, context_days, horizon_days)
+        stats = _sum_stats(source, _pass_function(w, levels, epsilon, [w], chunks))
         n = max(stats[-1], 1.0)
         A = stats[: H * Q * Fn * Fn].reshape(H, Q, Fn, Fn)
         b = stats[H * Q * Fn * Fn : H * Q * Fn * Fn + H * Q * Fn].reshape(H, Q, Fn)

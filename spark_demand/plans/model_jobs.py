@@ -82,17 +82,15 @@ def train(
     cutoff = last - dt.timedelta(days=holdout_days)
     daily = _persist(P.daily_demand(sales), f"{work}/daily_demand")
     series = P.fill_gaps(daily.where(F.col("date") <= F.lit(cutoff)), F.lit(cutoff), "zero")
-    # The fit reads the windows once per iteration: spread them over every
-    # core and cut their lineage in the shared folder.
+    # The fit reads its input once per iteration: each item's series as one
+    # array, spread over every core and cut from its lineage in the shared
+    # folder.  Windows are cut from the arrays inside the tasks.
     slots = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    windows = _persist(
-        Wn.training_windows(series, context_days, horizon_days).repartition(slots), f"{work}/training_windows"
-    )
-    fitted = Mdl.fit_forecaster(windows, LEVELS, context_days, horizon_days, iterations=iterations, seed=seed)
+    arrays = _persist(Mdl.series_arrays(series).repartition(slots), f"{work}/training_series")
+    fitted = Mdl.fit_forecaster(arrays, LEVELS, context_days, horizon_days, iterations=iterations, seed=seed)
 
-    latest = windows.where(F.col("origin_date") == F.lit(cutoff - dt.timedelta(days=horizon_days)))
     candidates = [Mdl.blend(fitted, alpha) for alpha in BLEND_STEPS]
-    losses, _ = Mdl.candidate_losses(latest, candidates)
+    losses, _ = Mdl.candidate_losses(arrays, candidates, last_only=True)
     totals = [float(x.sum()) for x in losses]
     pick = min(range(len(BLEND_STEPS)), key=lambda k: (round(totals[k], 9), BLEND_STEPS[k]))
     best = BLEND_STEPS[pick]

@@ -158,3 +158,16 @@ def test_upsert_one_day_at_a_time_matches_bulk(spark, data_dir, scratch_dir):
     expected = P.daily_demand(P.bind_sales(raw))
     assert table.select("item", "date", "quantity").exceptAll(expected).count() == 0
     assert table.count() == expected.count()
+
+
+def test_series_arrays_give_the_same_pass_as_windows(spark):
+    series = _weekly_windows(spark, items=5, days=120)
+    windows = Wn.training_windows(series, 30, 30)
+    arrays = Mdl.series_arrays(series).repartition(3)
+    model = [Mdl.QuantileForecaster.baseline(LEVELS, 30, 30)]
+    by_windows, n1 = Mdl.candidate_losses(windows, model)
+    by_arrays, n2 = Mdl.candidate_losses(arrays, model)
+    assert n1 == n2 == windows.count()
+    assert np.allclose(by_windows, by_arrays)
+    latest, n3 = Mdl.candidate_losses(arrays, model, last_only=True)
+    assert n3 == 5

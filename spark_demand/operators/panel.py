@@ -296,7 +296,7 @@ def fill_gaps(daily: DataFrame, last_date: Column, method: str = "zero") -> Data
     """Make each item's series contiguous from its first sale day to ``last_date``.
 
     ``method="zero"`` puts 0 on days without sales; ``"ffill"`` repeats the
-    latest observed count (the behaviour of the original model's loader).
+    latest observed count, as the saved forecasts' training data was prepared.
     Each row is expanded to the days before the item's next sale day (or
     through ``last_date``), found with a per-item window, so no calendar join
     or per-item collection is needed.

@@ -3,7 +3,7 @@
 Saved forecasts (``menu_forecasts``) hold one row per run, item, origin and
 date, but no origin column, so an item and date repeat once per overlapping
 origin.  The reports below keep that grain and sum or average over it, as
-the original summaries did, and keep the long table as the main output;
+the saved summaries do, and keep the long table as the main output;
 wide pivots are built only for writing.
 
 Usable input rows have a non-null, non-NaN ``predicted_quantity``.
@@ -182,9 +182,9 @@ def forecast_actuals(saved: DataFrame, daily: DataFrame, last_date: Column) -> D
 def mean_over_steps(forecasts: DataFrame, keys: tuple[str, ...] = ("item", "origin_date"), levels: int = 7) -> DataFrame:
     """Mean of each quantile level over a window's steps: ``*keys, level_means``.
 
-    This is the reduction the original scoring applied by mistake (over the
-    step axis instead of the quantile axis); it is kept as its own,
-    correctly labelled result so the two can be compared.
+    Earlier scoring runs reduced over the step axis instead of the quantile
+    axis; this keeps that reduction as its own, correctly labelled result so
+    the two can be compared.
     """
     aggs = [F.avg(F.try_element_at("quantiles", F.lit(i + 1))).alias(f"_m{i}") for i in range(levels)]
     grouped = forecasts.groupBy(*keys).agg(*aggs)

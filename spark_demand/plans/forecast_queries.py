@@ -53,7 +53,7 @@ FROM menu_forecasts WHERE quantiles IS NOT NULL AND len(quantiles) = 7
 
 
 def forecast_band(spark: SparkSession, root: str, band: tuple[float, float] = (0.1, 0.9)) -> DataFrame:
-    """Requested band levels beside the outermost levels the original reported."""
+    """Requested band levels beside the outermost saved levels (stored as ``p10``/``p90``)."""
     saved = _seven_levels(_saved(spark, root))
     return saved.select(
         "run_id",

@@ -25,7 +25,7 @@ _DATE = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
 
 
 def brute_force(path: str, text: str) -> list[tuple]:
-    """Reference parse with the csv module, one line at a time."""
+    """Brute-force parse with the csv module, one line at a time."""
     text = text.lstrip("\ufeff").replace("\r\n", "\n")
     out = []
     for n, line in enumerate(text.split("\n"), start=1):

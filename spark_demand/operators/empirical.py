@@ -178,5 +178,8 @@ def backtest(
         "item", "origin_date", "quantiles", F.posexplode("target").alias("_step", "actual")
     )
     losses = M.pinball_by_level(steps, ["origin_date"], "actual", "quantiles", levels)
-    items = chosen.groupBy("origin_date").agg(F.count(F.lit(1)).alias("windows"))
-    return losses.join(items, "origin_date").select("origin_date", "level", "loss", "windows")
+    # Every window contributes exactly one row per step, so the window count
+    # comes out of the same aggregate.
+    return losses.select(
+        "origin_date", "level", "loss", (F.col("rows") / horizon_days).cast("long").alias("windows")
+    )

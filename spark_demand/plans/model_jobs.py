@@ -83,9 +83,9 @@ def train(
     daily = _persist(P.daily_demand(sales), f"{work}/daily_demand")
     series = P.fill_gaps(daily.where(F.col("date") <= F.lit(cutoff)), F.lit(cutoff), "zero")
     # The fit reads its input once per iteration: each item's series as one
-    # array, spread over every core and cut from its lineage in the shared
-    # folder.  Windows are cut from the arrays inside the tasks.
-    slots = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # array, one slice per core (the passes are CPU-bound numpy), cut from its
+    # lineage in the shared folder.  Windows are cut from the arrays in tasks.
+    slots = spark.sparkContext.defaultParallelism
     arrays = _persist(Mdl.series_arrays(series).repartition(slots), f"{work}/training_series")
     fitted = Mdl.fit_forecaster(arrays, LEVELS, context_days, horizon_days, iterations=iterations, seed=seed)
 

@@ -1,13 +1,11 @@
 """Incremental loading jobs: workbook ingest and the daily demand upsert.
 
-Both jobs keep their state as Parquet tables in a folder they are given and
-are safe to rerun or restart:
-
-* every table is partitioned by the unit of work (a file's content hash, a
-  batch day) and written with dynamic partition overwrite, so redoing a
-  unit replaces its rows instead of adding them again;
-* a unit is marked done in a log only after its rows are written, and a
-  run starts by skipping the units the log already holds.
+Both jobs keep their state as append-only Parquet tables in a folder they
+are given (see :mod:`spark_demand.sources.commit_log`): each attempt writes
+new folders, and a unit of work (a file's content, a recorded day) counts
+as done only once an attempt's commit record names it.  A rerun or restart
+skips committed units and ignores rows of attempts that never committed, so
+no unit is ever loaded or counted twice, and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -18,28 +16,12 @@ from pyspark.sql import types as T
 
 from spark_demand.operators import panel as P
 from spark_demand.sources import workbooks as WB
+from spark_demand.sources.commit_log import CommitLog, committed_rows, new_attempt, read_folder
 from spark_demand.sources.tables import read_pos_sales
 from spark_demand.sources.tables import read_sales_workbooks as read_workbook_files
-from spark_demand.sources.writers import path_exists
 from spark_demand.workspace import run_folder
 
 
-def _write_units(df: DataFrame, path: str, unit: str) -> None:
-    """Replace the partitions of ``unit`` present in ``df``, keep all others."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(unit)
-        .parquet(path)
-    )
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    if path_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
-
-
 # --- workbook ingest --------------------------------------------------------------
 
 LOADED_SCHEMA = T.StructType(
@@ -49,6 +31,7 @@ LOADED_SCHEMA = T.StructType(
         T.StructField("ts", T.TimestampNTZType()),
         T.StructField("item", T.StringType()),
         T.StructField("file_sha", T.StringType()),
+        T.StructField("attempt", T.StringType()),
     ]
 )
 MANIFEST_SCHEMA = T.StructType(
@@ -57,6 +40,7 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("modification_time", T.TimestampNTZType()),
         T.StructField("status", T.StringType()),
         T.StructField("file_sha", T.StringType()),
+        T.StructField("attempt", T.StringType()),
     ]
 )
 
@@ -80,59 +64,71 @@ def row_reason() -> Column:
     )
 
 
+def sales_log(spark: SparkSession, state: str) -> DataFrame:
+    """The loaded sales log: rows of committed ingest attempts only."""
+    manifest = CommitLog(spark, f"{state}/manifest", MANIFEST_SCHEMA)
+    return committed_rows(read_folder(spark, f"{state}/sales_log", LOADED_SCHEMA), manifest)
+
+
 def ingest_workbooks(spark: SparkSession, files: DataFrame, state: str) -> DataFrame:
     """Load new workbook files into the sales log under ``state``; returns the log.
 
     Byte-identical uploads load once, under the earliest modification time
     and then the smallest path; the other copies are recorded as skipped.
-    Files already in the manifest are not read again.  Files whose header
-    lacks ``timestamp`` or ``menu`` go to the file quarantine, rows without a
-    valid time or with an empty menu cell to the row quarantine.
+    Files whose content the manifest already holds are not read again.
+    Files whose header lacks ``timestamp`` or ``menu`` go to the file
+    quarantine, rows without a valid time or with an empty menu cell to the
+    row quarantine.
     """
-    manifest_path = f"{state}/manifest"
+    manifest = CommitLog(spark, f"{state}/manifest", MANIFEST_SCHEMA)
+    attempt = new_attempt()
     hashed = files.select("path", "modification_time", "content", F.sha2("content", 256).alias("file_sha"))
     first = F.row_number().over(Window.partitionBy("file_sha").orderBy("modification_time", "path"))
-    ranked = hashed.withColumn("_copy", first)
-    done = _read_or_empty(spark, manifest_path, MANIFEST_SCHEMA).select("file_sha").distinct()
-    pending = ranked.join(done, "file_sha", "left_anti")
+    done = manifest.read().select("file_sha").distinct()
+    pending = hashed.withColumn("_copy", first).join(done, "file_sha", "left_anti")
+    staging = f"{state}/staging/{attempt}"
+    pending.select("path", "modification_time", "file_sha", "_copy").write.parquet(f"{staging}/files")
+    listed = spark.read.parquet(f"{staging}/files")
+    if listed.limit(1).count() == 0:
+        return sales_log(spark, state)
     originals = pending.where(F.col("_copy") == 1)
-    copies = pending.where(F.col("_copy") > 1).select(
+    copies = listed.where(F.col("_copy") > 1).select(
         "path", "modification_time", F.lit("skipped_copy").alias("status"), "file_sha"
     )
 
-    staging = run_folder(spark, "workbook_staging")
-    cells = WB.workbook_cells(originals.select("path", "content"))
-    cells.write.mode("overwrite").parquet(staging)
-    cells = spark.read.schema(WB.CELLS_SCHEMA).parquet(staging)
-    keyed = cells.join(originals.select("path", "file_sha"), "path")
+    WB.workbook_cells(originals.select("path", "content")).write.parquet(f"{staging}/cells")
+    cells = spark.read.schema(WB.CELLS_SCHEMA).parquet(f"{staging}/cells")
+    keyed = cells.join(listed.where(F.col("_copy") == 1).select("path", "file_sha"), "path")
 
+    tag = F.lit(attempt).alias("attempt")
     bad_files = keyed.where(~F.col("header_ok")).select("path", F.col("error").alias("reason"), "file_sha")
-    _write_units(bad_files, f"{state}/quarantine_files", "file_sha")
-
+    bad_files.select("*", tag).write.parquet(f"{state}/quarantine_files/{attempt}")
     typed = WB.sales_rows(keyed.where(F.col("header_ok"))).join(
         keyed.select("path", "row_number", "file_sha"), ["path", "row_number"]
     )
     tagged = typed.withColumn("reason", row_reason())
-    _write_units(
-        tagged.where(F.col("reason").isNotNull()).select("path", "row_number", "ts_text", "reason", "file_sha"),
-        f"{state}/quarantine_rows",
-        "file_sha",
-    )
-    _write_units(
-        tagged.where(F.col("reason").isNull()).select("path", "row_number", "ts", "item", "file_sha"),
-        f"{state}/sales_log",
-        "file_sha",
+    tagged.where(F.col("reason").isNotNull()).select(
+        "path", "row_number", "ts_text", "reason", "file_sha", tag
+    ).write.parquet(f"{state}/quarantine_rows/{attempt}")
+    tagged.where(F.col("reason").isNull()).select(
+        "path", "row_number", "ts", "item", "file_sha", tag
+    ).write.parquet(f"{state}/sales_log/{attempt}")
+
+    quarantined = bad_files.select("file_sha").distinct().withColumn("_bad", F.lit(True))
+    status = (
+        listed.where(F.col("_copy") == 1)
+        .join(quarantined, "file_sha", "left")
+        .select(
+            "path",
+            "modification_time",
+            F.when(F.col("_bad"), F.lit("quarantined")).otherwise(F.lit("loaded")).alias("status"),
+            "file_sha",
+        )
     )
-    status = originals.join(bad_files.select("file_sha", F.lit(True).alias("_bad")), "file_sha", "left").select(
-        "path",
-        "modification_time",
-        F.when(F.col("_bad"), F.lit("quarantined")).otherwise(F.lit("loaded")).alias("status"),
-        "file_sha",
-    )
-    # The manifest is written last: a stop before this point redoes these
-    # files next time, and their partitions are replaced, not duplicated.
-    _write_units(status.unionByName(copies), manifest_path, "file_sha")
-    return spark.read.schema(LOADED_SCHEMA).parquet(f"{state}/sales_log")
+    # The commit comes last: a stop before it leaves rows no reader keeps,
+    # and the next run loads these files again under a new attempt.
+    manifest.commit(status.unionByName(copies).withColumn("attempt", F.lit(attempt)))
+    return sales_log(spark, state)
 
 
 def workbook_ingest_job(spark: SparkSession, root: str) -> DataFrame:
@@ -154,7 +150,13 @@ TARGET_SCHEMA = T.StructType(
         T.StructField("last_recorded_day", T.DateType()),
     ]
 )
-BATCH_LOG_SCHEMA = T.StructType([T.StructField("batch_day", T.DateType()), T.StructField("version", T.LongType())])
+BATCH_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_day", T.DateType()),
+        T.StructField("version", T.LongType()),
+        T.StructField("attempt", T.StringType()),
+    ]
+)
 
 
 def merge_daily_batches(
@@ -163,63 +165,53 @@ def merge_daily_batches(
     """Merge every not-yet-merged day of logged lines into the demand table.
 
     A batch is the set of lines whose ``recorded_at`` falls on one calendar
-    day.  Each pending batch's counts per item and sale day are written as
-    its own partition, then the table's next version is the current version
-    plus those counts (existing keys add up, new keys are inserted), and
-    only then are the batches logged with that version.  Rerunning after a
-    stop rebuilds the same version from the last logged one, so no batch is
-    ever counted twice.  With ``max_batches`` only that many of the oldest
-    pending days are merged, for running one day at a time.  Returns the
-    current table.
+    day.  The table's next version is the current version plus the pending
+    batches' counts per item and sale day (existing keys add up, new keys
+    are inserted), written to a new folder; only then are the batches logged
+    with that version.  A stop before the log entry leaves a version nobody
+    reads, and the rerun rebuilds it from the last logged version, so no
+    batch is ever counted twice.  With ``max_batches`` only that many of the
+    oldest pending days are merged, for running one day at a time.  Returns
+    the current table.
     """
-    log_path = f"{state}/batches"
-    log = _read_or_empty(spark, log_path, BATCH_LOG_SCHEMA)
-    current = log.agg(F.max("version")).first()[0]
+    log = CommitLog(spark, f"{state}/batches", BATCH_LOG_SCHEMA)
+    entries = log.read()
+    latest = entries.orderBy(F.col("version").desc()).select("version", "attempt").limit(1).collect()
+    current = (latest[0]["version"], latest[0]["attempt"]) if latest else None
+
+    def table(version_attempt) -> DataFrame:
+        if version_attempt is None:
+            return spark.createDataFrame([], TARGET_SCHEMA)
+        return spark.read.schema(TARGET_SCHEMA).parquet(f"{state}/target/{version_attempt[1]}")
+
     lines = raw_sales.select(
         F.to_date("recorded_at").alias("batch_day"),
         F.col("sold_at").alias("ts"),
         F.col("menu").alias("item"),
     )
     valid = lines.where(P.is_valid_sale()).withColumn("date", F.to_date("ts"))
-    applied = log.select("batch_day")
-    pending = valid.join(applied, "batch_day", "left_anti")
+    pending = valid.join(entries.select("batch_day"), "batch_day", "left_anti")
+    # One row per pending day: at most the number of days in the log.
+    days = pending.select("batch_day").distinct().orderBy("batch_day")
     if max_batches is not None:
-        # One row per pending day: at most the number of days in the log.
-        days = pending.select("batch_day").distinct().orderBy("batch_day").limit(max_batches)
-        chosen = [r["batch_day"] for r in days.collect()]
-        pending = pending.where(F.col("batch_day").isin(*chosen)) if chosen else pending.where(F.lit(False))
-    deltas = pending.groupBy("batch_day", "item", "date").agg(F.count(F.lit(1)).alias("quantity"))
-    _write_units(deltas, f"{state}/deltas", "batch_day")
-
-    delta_schema = T.StructType(
-        [
-            T.StructField("item", T.StringType()),
-            T.StructField("date", T.DateType()),
-            T.StructField("quantity", T.LongType()),
-            T.StructField("batch_day", T.DateType()),
-        ]
-    )
-    written = spark.read.schema(delta_schema).parquet(f"{state}/deltas").join(applied, "batch_day", "left_anti")
+        days = days.limit(max_batches)
+    chosen = [r["batch_day"] for r in days.collect()]
+    if not chosen:
+        return table(current)
     if max_batches is not None:
-        written = written.where(F.col("batch_day").isin(*chosen)) if chosen else written.where(F.lit(False))
-    new_batches = written.select("batch_day").distinct()
-    if new_batches.limit(1).count() == 0:
-        if current is None:
-            return spark.createDataFrame([], TARGET_SCHEMA)
-        return spark.read.schema(TARGET_SCHEMA).parquet(f"{state}/target/version={current}")
-    base = (
-        spark.read.schema(TARGET_SCHEMA).parquet(f"{state}/target/version={current}")
-        if current is not None
-        else spark.createDataFrame([], TARGET_SCHEMA)
+        pending = pending.where(F.col("batch_day").isin(*chosen))
+    counts = pending.groupBy("item", "date").agg(
+        F.count(F.lit(1)).alias("quantity"), F.max("batch_day").alias("last_recorded_day")
     )
-    incoming = written.select("item", "date", "quantity", F.col("batch_day").alias("last_recorded_day"))
-    merged = base.unionByName(incoming).groupBy("item", "date").agg(
+    merged = table(current).unionByName(counts).groupBy("item", "date").agg(
         F.sum("quantity").cast("long").alias("quantity"), F.max("last_recorded_day").alias("last_recorded_day")
     )
-    version = (current or 0) + 1
-    merged.write.mode("overwrite").parquet(f"{state}/target/version={version}")
-    _write_units(new_batches.withColumn("version", F.lit(version).cast("long")), log_path, "batch_day")
-    return spark.read.schema(TARGET_SCHEMA).parquet(f"{state}/target/version={version}")
+    version = (current[0] if current else 0) + 1
+    attempt = new_attempt()
+    merged.write.parquet(f"{state}/target/{attempt}")
+    batch_rows = [(d, version, attempt) for d in chosen]
+    log.commit(spark.createDataFrame(batch_rows, BATCH_LOG_SCHEMA))
+    return table((version, attempt))
 
 
 def daily_demand_upsert(spark: SparkSession, root: str) -> DataFrame:

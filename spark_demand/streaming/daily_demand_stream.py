@@ -6,16 +6,16 @@ after its sale day, and *late* otherwise.  Every micro-batch, inside
 ``foreachBatch``:
 
 1. late lines go to a side table;
-2. the batch's on-time and late counts per item and sale day are written as
-   the batch's own partition of a delta table;
+2. the batch's on-time and late counts per item and sale day go to a delta
+   table;
 3. sale days that can no longer gain on-time lines (the log has reached
    their third midnight) are emitted once, with their final counts, to the
    ``final`` table;
-4. the batch id is recorded as done.
+4. a progress record commits the batch.
 
-Each write replaces only the batch's own partition, and a batch already
-recorded as done is skipped, so a restart from the stream checkpoint that
-replays a batch never counts it twice.
+Each batch attempt writes new folders under its own attempt id and readers
+keep only committed attempts, so a restart from the stream checkpoint that
+replays a batch never counts it twice and nothing is overwritten.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spark_demand.sources.commit_log import CommitLog, committed_rows, new_attempt, read_folder
 from spark_demand.sources.tables import POS_SALES_SCHEMA
-from spark_demand.sources.writers import path_exists
 
 LATE_AFTER_DAYS = 3
 """A line is late from midnight starting this many days after its sale day."""
@@ -39,23 +39,18 @@ COUNTS_SCHEMA = T.StructType(
         T.StructField("quantity", T.LongType()),
         T.StructField("late", T.LongType()),
         T.StructField("batch_id", T.LongType()),
+        T.StructField("attempt", T.StringType()),
     ]
 )
 PROGRESS_SCHEMA = T.StructType(
-    [T.StructField("max_recorded_at", T.TimestampNTZType()), T.StructField("batch_id", T.LongType())]
+    [
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("max_recorded_at", T.TimestampNTZType()),
+        T.StructField("attempt", T.StringType()),
+    ]
 )
 
 
-def _write_batch(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path)
-
-
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    if path_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
-
-
 def classify(lines: DataFrame) -> DataFrame:
     """Valid lines with their sale day and an ``is_late`` flag."""
     valid = lines.where(F.col("sold_at").isNotNull() & F.col("menu").isNotNull())
@@ -78,26 +73,29 @@ class DailyDemandStream:
         self.deltas = f"{self.state}/deltas"
         self.late = f"{self.state}/late_lines"
         self.final = f"{self.state}/final"
-        self.progress = f"{self.state}/progress"
+
+    def _progress(self, spark: SparkSession) -> CommitLog:
+        return CommitLog(spark, f"{self.state}/progress", PROGRESS_SCHEMA)
+
+    def _deltas(self, spark: SparkSession) -> DataFrame:
+        return committed_rows(read_folder(spark, self.deltas, COUNTS_SCHEMA), self._progress(spark))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        done = _read(spark, self.progress, PROGRESS_SCHEMA)
+        progress = self._progress(spark)
+        done = progress.read()
         if done.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
             return
+        attempt = new_attempt()
+        stamp = [F.lit(batch_id).cast("long").alias("batch_id"), F.lit(attempt).alias("attempt")]
         lines = classify(batch)
-        _write_batch(
-            lines.where(F.col("is_late")).drop("is_late").withColumn("batch_id", F.lit(batch_id).cast("long")),
-            self.late,
-        )
+        lines.where(F.col("is_late")).drop("is_late").select("*", *stamp).write.parquet(f"{self.late}/{attempt}")
         counts = lines.groupBy("item", "date").agg(
             F.count_if(~F.col("is_late")).cast("long").alias("quantity"),
             F.count_if(F.col("is_late")).cast("long").alias("late"),
         )
         # Sorted by day, so the date filters of later emissions skip row groups.
-        _write_batch(
-            counts.withColumn("batch_id", F.lit(batch_id).cast("long")).sortWithinPartitions("date"), self.deltas
-        )
+        counts.select("*", *stamp).sortWithinPartitions("date").write.parquet(f"{self.deltas}/{attempt}")
 
         previous = done.agg(F.max("max_recorded_at")).first()[0]
         seen = batch.agg(F.max("recorded_at")).first()[0]
@@ -111,20 +109,25 @@ class DailyDemandStream:
             window = F.col("date") <= F.lit(newest)
             if previous is not None:
                 window = window & (F.col("date") > F.lit(previous.date() - dt.timedelta(days=LATE_AFTER_DAYS)))
+            this_batch = read_folder(spark, f"{self.deltas}/{attempt}", COUNTS_SCHEMA)
             totals = (
-                _read(spark, self.deltas, COUNTS_SCHEMA)
+                self._deltas(spark)
+                .unionByName(this_batch)
                 .where(window)
                 .groupBy("item", "date")
                 .agg(F.sum("quantity").alias("quantity"), F.sum("late").alias("late"))
             )
-            _write_batch(totals.withColumn("batch_id", F.lit(batch_id).cast("long")), self.final)
-        marker = spark.createDataFrame([(reached, batch_id)], PROGRESS_SCHEMA)
-        _write_batch(marker, self.progress)
+            totals.select("*", *stamp).write.parquet(f"{self.final}/{attempt}")
+        progress.commit(spark.createDataFrame([(batch_id, reached, attempt)], PROGRESS_SCHEMA))
+
+    def final_counts(self, spark: SparkSession) -> DataFrame:
+        """Days emitted as final so far, from committed batches."""
+        return committed_rows(read_folder(spark, self.final, COUNTS_SCHEMA), self._progress(spark))
 
     def totals(self, spark: SparkSession) -> DataFrame:
-        """Counts per item and sale day over every processed batch."""
+        """Counts per item and sale day over every committed batch."""
         return (
-            _read(spark, self.deltas, COUNTS_SCHEMA)
+            self._deltas(spark)
             .groupBy("item", "date")
             .agg(F.sum("quantity").cast("long").alias("quantity"), F.sum("late").cast("long").alias("late"))
         )

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from spark_demand.plans import io_queries as IO
 from spark_demand.plans import ingest_jobs as IJ
 from spark_demand.sources import workbooks as WB
+from spark_demand.sources.commit_log import CommitLog
 from spark_demand.sources.forecast_csv import parse_forecast_csv
 from tests.oracle import duckdb_rows
 
@@ -152,11 +153,9 @@ def test_ingest_loads_each_distinct_file_once(spark, data_dir, scratch_dir):
     again = IJ.ingest_workbooks(spark, files, scratch_dir).count()
     assert first == again > 0
     raw = IJ.read_sales_workbooks(spark, root)
-    kept = {
-        r.path
-        for r in spark.read.schema(IJ.MANIFEST_SCHEMA).parquet(f"{scratch_dir}/manifest").collect()
-        if r.status == "loaded"
-    }
+    manifest = CommitLog(spark, f"{scratch_dir}/manifest", IJ.MANIFEST_SCHEMA).read()
+    kept = {r.path for r in manifest.collect() if r.status == "loaded"}
+    assert manifest.count() == manifest.select("file_sha", "path").distinct().count()
     expected = {
         (r.path, r.row_number)
         for r in raw.collect()

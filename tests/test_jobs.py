@@ -53,7 +53,8 @@ def test_streaming_restart_counts_once(spark, data_dir, scratch_dir):
     once = stream.totals(spark).agg(F.sum("quantity"), F.sum("late")).first()
     valid = read_pos_sales(spark, root).where(F.col("sold_at").isNotNull() & F.col("menu").isNotNull()).count()
     assert once[0] + once[1] == valid
-    final = spark.read.parquet(f"{scratch_dir}/final")
+    final = stream.final_counts(spark)
+    assert final.count() > 0
     assert final.groupBy("item", "date").count().where("count > 1").count() == 0
 
 

@@ -42,7 +42,7 @@ def _levels_text(levels) -> str:
 
 def _persist(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back, cutting its lineage."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -222,7 +222,7 @@ def train_job(spark: SparkSession, root: str) -> DataFrame:
 def fit_forecaster(spark: SparkSession, root: str) -> DataFrame:
     """The fitted coefficients: ``step, level, feature, weight``."""
     result, _, _ = _train_here(spark, root, "fit_forecaster")
-    return spark.read.schema(S.COEFFICIENTS_SCHEMA).parquet(f"{result.model_path}/coefficients")
+    return S.read_coefficients(spark, result.model_path)
 
 
 def save_model(spark: SparkSession, root: str) -> DataFrame:

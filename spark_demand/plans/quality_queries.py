@@ -70,8 +70,8 @@ def quarantine_bad_sales(spark: SparkSession, root: str) -> DataFrame:
     """
     clean, bad = Qy.split_quarantine(read_pos_sales(spark, root))
     out = run_folder(spark, "sales_quarantine")
-    clean.write.mode("overwrite").parquet(f"{out}/clean")
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
+    clean.write.parquet(f"{out}/clean")
+    bad.write.parquet(f"{out}/quarantine")
     return spark.read.schema(bad.schema).parquet(f"{out}/quarantine")
 
 

@@ -23,7 +23,7 @@ SLICE_DAYS = (7, 30, 365)
 
 
 def _csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").options(
+    df.write.options(
         header="true", quote='"', escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"
     ).csv(path)
 
@@ -58,7 +58,7 @@ def weekday_report_job(spark: SparkSession, root: str) -> DataFrame:
     out = run_folder(spark, "weekday_report")
     lines = W.pivot_lines(report, "run_id", "weekday_no", "item", "quantity", label="weekday", total="Total")
     W.write_pivot_csv(lines, "run_id", f"{out}/pivot")
-    column_clashes(report, "run_id").write.mode("overwrite").parquet(f"{out}/column_clashes")
+    column_clashes(report, "run_id").write.parquet(f"{out}/column_clashes")
     return report
 
 
@@ -190,6 +190,6 @@ def write_forecast_outputs(spark: SparkSession, sales: DataFrame, long: DataFram
     )
     W.write_item_bands(long.select("item", "date", "forecast", "lower", "upper"), f"{out}/bands")
     scored = long.select("item").distinct()
-    P.distinct_items(sales).join(scored, "item", "left_anti").write.mode("overwrite").parquet(
+    P.distinct_items(sales).join(scored, "item", "left_anti").write.parquet(
         f"{out}/unscored_items"
     )

@@ -9,20 +9,26 @@ A saved model is a folder of four tables:
 * ``settings``     - ``name, value`` as text: window sizes, levels, fill
   rule, day origin, item count and the fit's own settings.
 
-Saving overwrites a model at the same place.  Loading reads the weights to
-the driver, a table whose size is fixed by the model (steps x levels x
+Saving to a place that already holds a model replaces it for every reader:
+each save writes a new version folder and then appends a record naming it,
+and loading follows the latest record, so nothing is deleted and a stopped
+save never leaves a half-written model in use.  Loading reads the weights
+to the driver, a table whose size is fixed by the model (steps x levels x
 features), never by the data.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spark_demand.operators.model import FEATURES, QuantileForecaster
+from spark_demand.sources.commit_log import CommitLog, new_attempt
 
 COEFFICIENTS_SCHEMA = T.StructType(
     [
@@ -60,6 +66,24 @@ def coefficients_frame(spark: SparkSession, model: QuantileForecaster) -> DataFr
     return spark.createDataFrame(rows, COEFFICIENTS_SCHEMA)
 
 
+VERSIONS_SCHEMA = T.StructType(
+    [T.StructField("version", T.StringType()), T.StructField("saved_at", T.TimestampNTZType())]
+)
+
+
+def _versions(spark: SparkSession, path: str) -> CommitLog:
+    return CommitLog(spark, f"{path}/_versions", VERSIONS_SCHEMA)
+
+
+def model_folder(spark: SparkSession, path: str) -> str:
+    """Folder of the latest model saved at ``path``."""
+    latest = _versions(spark, path).read().orderBy(F.col("saved_at").desc(), F.col("version").desc()).limit(1)
+    rows = latest.collect()
+    if not rows:
+        raise FileNotFoundError(f"no model saved at {path}")
+    return f"{path}/{rows[0]['version']}"
+
+
 def save_model(
     spark: SparkSession,
     path: str,
@@ -67,38 +91,47 @@ def save_model(
     dictionary: DataFrame,
     scaler: dict,
     settings: dict,
-) -> None:
-    """Write the four model tables under ``path``, replacing an earlier model."""
-    coefficients_frame(spark, model).coalesce(1).write.mode("overwrite").parquet(f"{path}/coefficients")
+) -> str:
+    """Write the four model tables as a new version under ``path``; returns its folder."""
+    version = new_attempt()
+    folder = f"{path}/{version}"
+    coefficients_frame(spark, model).coalesce(1).write.parquet(f"{folder}/coefficients")
     scaler_rows = [(name, float(m), float(s)) for name, (m, s) in scaler.items()]
-    spark.createDataFrame(scaler_rows, SCALER_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{path}/scaler")
-    dictionary.select("item", "item_id").write.mode("overwrite").parquet(f"{path}/item_dictionary")
+    spark.createDataFrame(scaler_rows, SCALER_SCHEMA).coalesce(1).write.parquet(f"{folder}/scaler")
+    dictionary.select("item", "item_id").write.parquet(f"{folder}/item_dictionary")
     settings_rows = [(str(k), str(v)) for k, v in settings.items()]
-    spark.createDataFrame(settings_rows, SETTINGS_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-        f"{path}/settings"
-    )
+    spark.createDataFrame(settings_rows, SETTINGS_SCHEMA).coalesce(1).write.parquet(f"{folder}/settings")
+    saved_at = dt.datetime.now()
+    _versions(spark, path).commit(spark.createDataFrame([(version, saved_at)], VERSIONS_SCHEMA))
+    return folder
 
 
 def read_settings(spark: SparkSession, path: str) -> DataFrame:
-    """The saved settings table."""
-    return spark.read.schema(SETTINGS_SCHEMA).parquet(f"{path}/settings")
+    """The settings table of the latest model at ``path``."""
+    return spark.read.schema(SETTINGS_SCHEMA).parquet(f"{model_folder(spark, path)}/settings")
+
+
+def read_coefficients(spark: SparkSession, path: str) -> DataFrame:
+    """The coefficients table of the latest model at ``path``."""
+    return spark.read.schema(COEFFICIENTS_SCHEMA).parquet(f"{model_folder(spark, path)}/coefficients")
 
 
 def load_model(spark: SparkSession, path: str) -> SavedModel:
-    """Restore a model saved by :func:`save_model`."""
-    settings = {r["name"]: r["value"] for r in read_settings(spark, path).collect()}
+    """Restore the latest model saved by :func:`save_model` at ``path``."""
+    folder = model_folder(spark, path)
+    settings = {r["name"]: r["value"] for r in spark.read.schema(SETTINGS_SCHEMA).parquet(f"{folder}/settings").collect()}
     levels = tuple(float(x) for x in settings["levels"].split(","))
     horizon = int(settings["horizon_days"])
     context = int(settings["context_days"])
     weights = np.zeros((horizon, len(levels), len(FEATURES)))
     level_pos = {lv: i for i, lv in enumerate(levels)}
     feature_pos = {f: i for i, f in enumerate(FEATURES)}
-    for r in spark.read.schema(COEFFICIENTS_SCHEMA).parquet(f"{path}/coefficients").collect():
+    for r in spark.read.schema(COEFFICIENTS_SCHEMA).parquet(f"{folder}/coefficients").collect():
         weights[r["step"] - 1, level_pos[r["level"]], feature_pos[r["feature"]]] = r["weight"]
     scaler = {
         r["name"]: (r["mean"], r["std"])
-        for r in spark.read.schema(SCALER_SCHEMA).parquet(f"{path}/scaler").collect()
+        for r in spark.read.schema(SCALER_SCHEMA).parquet(f"{folder}/scaler").collect()
     }
-    dictionary = spark.read.schema(DICTIONARY_SCHEMA).parquet(f"{path}/item_dictionary")
+    dictionary = spark.read.schema(DICTIONARY_SCHEMA).parquet(f"{folder}/item_dictionary")
     model = QuantileForecaster(weights, levels, context, horizon, settings)
     return SavedModel(model, dictionary, scaler, settings)

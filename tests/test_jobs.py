@@ -172,3 +172,18 @@ def test_series_arrays_give_the_same_pass_as_windows(spark):
     assert np.allclose(by_windows, by_arrays)
     latest, n3 = Mdl.candidate_losses(arrays, model, last_only=True)
     assert n3 == 5
+
+
+def test_saving_again_replaces_the_model_for_readers(spark, scratch_dir):
+    from spark_demand.sources import model_store as S
+
+    dictionary = spark.createDataFrame([("tea", 0)], "item string, item_id int")
+    first = Mdl.QuantileForecaster.baseline(LEVELS, 30, 7)
+    second = Mdl.QuantileForecaster.baseline(LEVELS, 30, 7)
+    second.weights[..., 0] = 0.5
+    settings = {"context_days": 30, "horizon_days": 7, "levels": ",".join(str(x) for x in LEVELS)}
+    S.save_model(spark, scratch_dir, first, dictionary, {"time_idx": (1.0, 2.0)}, settings)
+    S.save_model(spark, scratch_dir, second, dictionary, {"time_idx": (1.0, 2.0)}, settings)
+    loaded = S.load_model(spark, scratch_dir)
+    assert np.array_equal(loaded.model.weights, second.weights)
+    assert loaded.scaler == {"time_idx": (1.0, 2.0)}

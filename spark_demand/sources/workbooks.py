@@ -89,8 +89,7 @@ def _cell_value(cell, shared: list[str]) -> tuple[str | None, str | None]:
         return "s", shared[int(v.text)]
     if kind in ("str", "e"):
         return "s", v.text
-    if kind == "b":
-        return "n", v.text
+    # Numbers, booleans and dates stored as serials.
     return "n", v.text
 
 

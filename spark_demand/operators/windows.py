@@ -15,6 +15,9 @@ number of sales.
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -77,14 +80,45 @@ def scoring_windows(
     )
 
 
-def day_index_scaler(series: DataFrame, first_date: Column) -> tuple[Column, Column]:
-    """Mean and population standard deviation of the day index over a series.
+def day_index_moments(daily: DataFrame, first_date: Column, last_date: Column) -> tuple[float | None, float | None]:
+    """Mean and population standard deviation of the day index over the filled series.
 
-    One aggregate pass; the two numbers come back as constants.
+    The filled series of an item runs from its first sale day ``a`` through
+    ``last_date`` (index ``T``), so its day indices are the integers
+    ``a .. T``: their count, sum and sum of squares follow in closed form.
+    Only one row per item is aggregated, never the items x days expansion.
+    The sums are exact integers; ``(None, None)`` when no item qualifies.
     """
-    idx = series.select(F.datediff("date", first_date).cast("double").alias("t"))
-    row = idx.agg(F.avg("t").alias("m"), F.stddev_pop("t").alias("s")).first()
-    return F.lit(row["m"]).cast("double"), F.lit(row["s"]).cast("double")
+    starts = daily.groupBy("item").agg(F.min("date").alias("start"))
+    a = F.datediff("start", first_date).cast("long")
+    t = F.datediff(last_date, first_date).cast("long")
+    n = t - a + 1
+    # n * (a + T) is twice the index sum; the cubic differences are six times
+    # the sum of squares; both are whole numbers.
+    sum2 = n * (a + t)
+    sq6 = t * (t + 1) * (2 * t + 1) - (a - 1) * a * (2 * a - 1)
+    wide = "decimal(38,0)"
+    row = (
+        starts.where(F.col("start") <= last_date)
+        .agg(
+            F.sum(n.cast(wide)).alias("n"),
+            F.sum(sum2.cast(wide)).alias("sum2"),
+            F.sum(sq6.cast(wide)).alias("sq6"),
+        )
+        .first()
+    )
+    if row is None or not row["n"]:
+        return None, None
+    count = Fraction(int(row["n"]))
+    mean = Fraction(int(row["sum2"]), 2) / count
+    var = Fraction(int(row["sq6"]), 6) / count - mean * mean
+    return float(mean), math.sqrt(float(var))
+
+
+def day_index_scaler(daily: DataFrame, first_date: Column, last_date: Column) -> tuple[Column, Column]:
+    """:func:`day_index_moments` as two double constants (null when undefined)."""
+    mean, std = day_index_moments(daily, first_date, last_date)
+    return F.lit(mean).cast("double"), F.lit(std).cast("double")
 
 
 def standardized_days(origin_index: Column, mean: Column, std: Column, context_days: int, horizon_days: int) -> Column:

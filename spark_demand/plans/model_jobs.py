@@ -96,9 +96,7 @@ def train(
     best = BLEND_STEPS[pick]
     model = candidates[pick]
 
-    full_series = P.fill_gaps(daily, F.lit(last), "zero")
-    t = full_series.select(F.datediff("date", F.lit(first)).cast("double").alias("t"))
-    stats = t.agg(F.avg("t").alias("m"), F.stddev_pop("t").alias("s")).first()
+    mean, std = Wn.day_index_moments(daily, F.lit(first), F.lit(last))
     dictionary = _persist(P.item_dictionary(daily.select("item")), f"{work}/item_dictionary")
     settings = {
         "context_days": context_days,
@@ -114,7 +112,7 @@ def train(
         **model.settings,
     }
     model.settings = {k: str(v) for k, v in settings.items()}
-    S.save_model(spark, model_path, model, dictionary, {"time_idx": (stats["m"] or 0.0, stats["s"] or 0.0)}, settings)
+    S.save_model(spark, model_path, model, dictionary, {"time_idx": (mean or 0.0, std or 0.0)}, settings)
 
     evaluation = evaluate_at(daily, model, cutoff, last, context_days, horizon_days)
     return TrainResult(model_path, model, evaluation)

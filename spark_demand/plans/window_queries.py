@@ -89,10 +89,9 @@ FROM ({_WINDOWS}) WHERE len(context) = 30
 def window_features(spark: SparkSession, root: str) -> DataFrame:
     """Model inputs of each prediction sample: item id, scaled days, counts."""
     sales = _sales(spark, root)
-    series = _series(sales)
-    first = P.first_sale_day(sales)
-    windows = Wn.scoring_windows(series, P.last_sale_day(sales))
-    mean, std = Wn.day_index_scaler(series, first)
+    first, last = P.first_sale_day(sales), P.last_sale_day(sales)
+    windows = Wn.scoring_windows(_series(sales), last)
+    mean, std = Wn.day_index_scaler(P.daily_demand(sales), first, last)
     dictionary = P.item_dictionary(P.distinct_items(sales))
     # Subquery values cannot appear inside an array lambda, so they become
     # columns first and the lambda reads the columns.

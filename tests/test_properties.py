@@ -74,6 +74,20 @@ def test_weekday_pivot_keeps_totals(spark, rows):
         assert abs((r.s or 0.0) - r.total) < 1e-9
 
 
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=logs)
+def test_day_index_moments_match_the_expanded_series(spark, rows):
+    sales = _sales(spark, rows)
+    if not any(d is not None and item is not None for d, item, _ in rows):
+        return
+    first, last = P.first_sale_day(sales), P.last_sale_day(sales)
+    mean, std = Wn.day_index_moments(P.daily_demand(sales), first, last)
+    t = P.filled_series(sales, "zero").select(F.datediff("date", first).cast("double").alias("t"))
+    brute = t.agg(F.avg("t").alias("m"), F.stddev_pop("t").alias("s")).first()
+    assert abs(mean - brute.m) < 1e-9
+    assert abs(std - brute.s) < 1e-9
+
+
 def _plan(df) -> str:
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):

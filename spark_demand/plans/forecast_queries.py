@@ -360,3 +360,43 @@ SELECT run_id, COUNT(*) AS rows,
        COUNT(*) FILTER (WHERE actual >= CAST(quantiles[2] AS DOUBLE) AND actual <= CAST(quantiles[6] AS DOUBLE)) / COUNT(*) AS coverage
 FROM ({_ACTUALS}) WHERE quantiles IS NOT NULL AND len(quantiles) = 7 GROUP BY run_id
 """
+
+
+def forecast_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per saved run, how its scored items line up with the items of the sales log.
+
+    ``run_items`` names the run scored, ``shared`` of them sold in the log,
+    ``not_scored`` log items the run left out and ``unknown`` run items with
+    no valid sale.  Names are compared exactly.  Both sides are reduced to
+    distinct names before the one join on the name, and the log count is one
+    number, so no run is paired with every log item.
+    """
+    sales = P.bind_sales(read_pos_sales(spark, root))
+    log_items = P.distinct_items(sales).withColumnRenamed("item", "menu")
+    run_items = _saved(spark, root).where(F.col("menu").isNotNull()).select("run_id", "menu").distinct()
+    matched = run_items.join(log_items.withColumn("_sold", F.lit(True)), "menu", "left")
+    per_run = matched.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("run_items"),
+        F.count("_sold").alias("shared"),
+    )
+    total = F.lit(log_items.count()).cast("long")
+    return per_run.select(
+        "run_id",
+        "run_items",
+        total.alias("log_items"),
+        "shared",
+        (total - F.col("shared")).alias("not_scored"),
+        (F.col("run_items") - F.col("shared")).alias("unknown"),
+    )
+
+
+FORECAST_COVERAGE_SQL = f"""
+WITH l AS (SELECT DISTINCT item AS menu FROM ({_VALID})),
+     r AS (SELECT DISTINCT run_id, menu FROM menu_forecasts WHERE menu IS NOT NULL),
+     c AS (SELECT COUNT(*) AS log_items FROM l)
+SELECT r.run_id, COUNT(*) AS run_items, c.log_items,
+       COUNT(*) FILTER (WHERE r.menu IN (SELECT menu FROM l)) AS shared,
+       c.log_items - COUNT(*) FILTER (WHERE r.menu IN (SELECT menu FROM l)) AS not_scored,
+       COUNT(*) FILTER (WHERE r.menu NOT IN (SELECT menu FROM l)) AS unknown
+FROM r, c GROUP BY r.run_id, c.log_items
+"""

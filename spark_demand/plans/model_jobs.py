@@ -151,6 +151,44 @@ def evaluate_at(
     return model_loss.join(base_loss, "level").select("level", "model_loss", "baseline_loss")
 
 
+def fitted_backtest(
+    sales: DataFrame,
+    model: Mdl.QuantileForecaster,
+    weeks: int = 8,
+    horizon_days: int = PREDICTION_DAYS,
+) -> DataFrame:
+    """Pinball loss of the model and the empirical baseline at weekly origins.
+
+    Origins are ``D - 7k`` for ``k = 1..weeks``, the same windows as the
+    empirical backtest, so ``baseline_loss`` equals its loss.  Only the
+    look-back of the oldest origin is filled and windowed; both scorers read
+    the one set of chosen windows.  Columns: ``origin_date, level,
+    model_loss, baseline_loss, windows``.
+    """
+    context_days = model.context_days
+    daily = P.daily_demand(sales)
+    last = P.last_sale_day(sales)
+    series = E.recent_series(daily, F.date_sub(last, 7 * weeks + context_days - 1), last)
+    windows = Wn.scoring_windows(series, last, context_days, horizon_days)
+    origins = [F.date_sub(last, 7 * k) for k in range(1, weeks + 1)]
+    chosen = windows.where(F.col("origin_date").isin(*origins)).select("item", "origin_date", "context", "target")
+    model_rows = Mdl.score(chosen, model, horizon_days).select(
+        "origin_date", "quantiles", F.element_at("target", F.col("step")).alias("actual")
+    )
+    base_rows = chosen.select(
+        "origin_date",
+        E.context_quantiles(F.col("context"), model.levels).alias("quantiles"),
+        F.posexplode("target").alias("_step", "actual"),
+    )
+    model_loss = M.pinball_by_level(model_rows, ["origin_date"], "actual", "quantiles", model.levels)
+    base_loss = M.pinball_by_level(base_rows, ["origin_date"], "actual", "quantiles", model.levels)
+    return model_loss.select(
+        "origin_date", "level", F.col("loss").alias("model_loss"), (F.col("rows") / horizon_days).cast("long").alias("windows")
+    ).join(base_loss.select("origin_date", "level", F.col("loss").alias("baseline_loss")), ["origin_date", "level"]).select(
+        "origin_date", "level", "model_loss", "baseline_loss", "windows"
+    )
+
+
 def latest_windows(sales: DataFrame, context_days: int = CONTEXT_DAYS) -> DataFrame:
     """Each item's window ending on the last sale day: ``item, origin_date, context``.
 
@@ -259,6 +297,19 @@ def score_windows(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def backtest_fitted(spark: SparkSession, root: str, weeks: int = 8) -> DataFrame:
+    """Rolling-origin backtest of the fitted model against the empirical model.
+
+    The model is fitted with its cut-off at the oldest origin, ``D - 7 *
+    weeks``, so no target day of a scored window was seen by the fit or the
+    blend choice.
+    """
+    work = run_folder(spark, "backtest_fitted")
+    raw = read_pos_sales(spark, root)
+    result = train(spark, raw, f"{work}/model", work, holdout_days=7 * weeks)
+    return fitted_backtest(P.bind_sales(raw), result.model, weeks)
+
+
 def forecast_job(spark: SparkSession, root: str) -> DataFrame:
     """Train a model, then run the forecast job with it; returns the long forecast."""
     from spark_demand.plans.report_jobs import write_forecast_outputs

@@ -187,3 +187,21 @@ def test_saving_again_replaces_the_model_for_readers(spark, scratch_dir):
     loaded = S.load_model(spark, scratch_dir)
     assert np.array_equal(loaded.model.weights, second.weights)
     assert loaded.scaler == {"time_idx": (1.0, 2.0)}
+
+
+def test_fitted_backtest_sits_beside_the_empirical_backtest(spark, data_dir):
+    from spark_demand.plans import window_queries as WQ
+
+    root = f"{data_dir}/sf0.01"
+    rows = MJ.backtest_fitted(spark, root).collect()
+    empirical = {(r.origin_date, r.level): r for r in WQ.backtest_empirical(spark, root).collect()}
+    assert len(rows) == len(empirical) == 8 * len(LEVELS)
+    for r in rows:
+        e = empirical[(r.origin_date, r.level)]
+        assert abs(r.baseline_loss - e.loss) < 1e-12
+        assert r.windows == e.windows
+        assert np.isfinite(r.model_loss) and r.model_loss >= 0
+    # Held-out weeks: the fit's cut-off is the oldest origin.
+    model = np.mean([r.model_loss for r in rows])
+    baseline = np.mean([r.baseline_loss for r in rows])
+    assert model <= 1.02 * baseline

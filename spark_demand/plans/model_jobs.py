@@ -68,19 +68,20 @@ def train(
     whose targets the fit never saw.
     """
     sales = P.bind_sales(raw_sales)
-    # One pass over the raw log gives the dropped-row count and the bounds;
-    # a second writes the daily counts, and everything after reads those.
-    valid_day = F.when(P.is_valid_sale(), F.to_date("ts"))
-    scan = sales.agg(
-        F.count_if(~P.is_valid_sale()).alias("dropped"),
-        F.min(valid_day).alias("first"),
-        F.max(valid_day).alias("last"),
+    # The raw log is read once, to write the daily counts; the bounds and the
+    # valid-row total come from that small table, and the dropped-row count
+    # from the log's row count, which needs no column data.
+    daily = _persist(P.daily_demand(sales), f"{work}/daily_demand")
+    scan = daily.agg(
+        F.sum("quantity").alias("valid"),
+        F.min("date").alias("first"),
+        F.max("date").alias("last"),
     ).first()
-    dropped, first, last = scan["dropped"], scan["first"], scan["last"]
+    first, last = scan["first"], scan["last"]
     if last is None:
         raise ValueError("the sales log has no valid sale")
+    dropped = sales.count() - scan["valid"]
     cutoff = last - dt.timedelta(days=holdout_days)
-    daily = _persist(P.daily_demand(sales), f"{work}/daily_demand")
     series = P.fill_gaps(daily.where(F.col("date") <= F.lit(cutoff)), F.lit(cutoff), "zero")
     # The fit reads its input once per iteration: each item's series as one
     # array, one slice per core (the passes are CPU-bound numpy), cut from its

@@ -133,8 +133,11 @@ def test_train_save_load_round_trip(spark, data_dir):
     settings = {r.name: r.value for r in MJ.save_model(spark, root).collect()}
     assert settings["context_days"] == "30" and settings["horizon_days"] == "30"
     assert settings["fill"] == "zero" and settings["levels"] == "0.02,0.1,0.25,0.5,0.75,0.9,0.98"
-    first, _ = P.sale_day_bounds(P.bind_sales(read_pos_sales(spark, root)))
+    raw = read_pos_sales(spark, root)
+    first, _ = P.sale_day_bounds(P.bind_sales(raw))
     assert settings["day_origin"] == first.isoformat()
+    dropped = raw.where(F.col("sold_at").isNull() | F.col("menu").isNull()).count()
+    assert settings["dropped_rows"] == str(dropped)
 
 
 def test_forecast_job_rows(spark, data_dir):

@@ -368,8 +368,8 @@ def forecast_coverage(spark: SparkSession, root: str) -> DataFrame:
     ``run_items`` names the run scored, ``shared`` of them sold in the log,
     ``not_scored`` log items the run left out and ``unknown`` run items with
     no valid sale.  Names are compared exactly.  Both sides are reduced to
-    distinct names before the one join on the name, and the log count is one
-    number, so no run is paired with every log item.
+    distinct names before the one join on the name, and the log count is a
+    scalar subquery, so no run is paired with every log item.
     """
     sales = P.bind_sales(read_pos_sales(spark, root))
     log_items = P.distinct_items(sales).withColumnRenamed("item", "menu")
@@ -379,7 +379,9 @@ def forecast_coverage(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("run_items"),
         F.count("_sold").alias("shared"),
     )
-    total = F.lit(log_items.count()).cast("long")
+    # A scalar subquery in the same plan: it reuses the join side's shuffle
+    # of the distinct log items, so the log is scanned once.
+    total = log_items.select(F.count(F.lit(1))).scalar()
     return per_run.select(
         "run_id",
         "run_items",

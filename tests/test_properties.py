@@ -108,3 +108,13 @@ def test_series_windows_are_partitioned_by_item(spark, data_dir):
     assert "hashpartitioning(item" in plan
     window_inputs = plan.split("Window")[0]
     assert "SinglePartition" not in window_inputs
+
+
+def test_forecast_coverage_scans_the_log_once(spark, data_dir):
+    from spark_demand.plans import forecast_queries as FQ
+
+    df = FQ.forecast_coverage(spark, f"{data_dir}/sf0.001")
+    df.collect()
+    plan = _plan(df)
+    assert "ReusedExchange" in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan

@@ -9,7 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_demand.llm import binary_packing, line_dedup, link_trust, shard_table, wavelet_shards
+from spark_demand.llm import (
+    benchmark_scan,
+    binary_packing,
+    compression_bands,
+    license_index,
+    line_dedup,
+    link_trust,
+    segment_language,
+    shard_table,
+    wavelet_shards,
+)
 from spark_demand.workspace import run_folder
 
 
@@ -75,3 +85,45 @@ def drop_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
 def judge_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block every page: by the longest fitting rule, else by what links say of its host."""
     return link_trust.judge_pages(table(spark, folder, "pages"), URL_RULES)
+
+
+def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices in every document, with the places of the base phrases."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = docs.select("doc_id", license_index.find_licenses(docs).alias("found"))
+    return found.select(
+        "doc_id",
+        *(f"found.{c}" for c in ("n_words", "n_base", "first_word", "last_word")),
+        *(F.array_join(f"found.{c}", ",").alias(c) for c in ("base_labels", "labels")),
+        "found.score",
+    )
+
+
+def judge_by_compression(spark: SparkSession, folder: str) -> DataFrame:
+    """Text measures, compression ratios and the verdict for every document."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return docs.select("doc_id", compression_bands.measures(F.col("text")).alias("m")).select("doc_id", "m.*")
+
+
+def find_benchmark_text(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in benchmark windows, and in how many items' windows."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = benchmark_scan.scan(docs, table(spark, folder, "benchmark")).drop("text")
+    n_hit = F.size("found.hits").cast("long")
+    return found.select(
+        "doc_id",
+        "found.n_words",
+        n_hit.alias("n_hit"),
+        F.size("found.items").cast("long").alias("n_items"),
+        benchmark_scan.item_list_sha256(F.col("found.items")).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
+
+
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by a model that never sees a fifth of the documents."""
+    docs = table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = segment_language.fit(docs.filter(~held_out))
+    guessed = docs.select("doc_id", held_out.alias("held_out"), model.predict(F.col("text")).alias("guess"))
+    return guessed.select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score")

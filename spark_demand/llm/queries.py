@@ -13,6 +13,7 @@ from spark_demand.llm import (
     benchmark_scan,
     binary_packing,
     compression_bands,
+    jaccard_groups,
     license_index,
     line_dedup,
     link_trust,
@@ -127,3 +128,8 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = segment_language.fit(docs.filter(~held_out))
     guessed = docs.select("doc_id", held_out.alias("held_out"), model.predict(F.col("text")).alias("guess"))
     return guessed.select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score")
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of 4-word shingles overlap by at least 85 per cent."""
+    return jaccard_groups.near_duplicate_groups(table(spark, folder, "documents"), words=4, percent=85)

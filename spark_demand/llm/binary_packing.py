@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spark_demand.llm.arrow_rows import by_bytes, texts_of
-from spark_demand.llm.word_ids import WordEncoder, tokenizer_json
+from spark_demand.llm.word_ids import tokenizer_json, worker_encoder
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -52,7 +52,7 @@ def pack_documents(
     tokenizer = tokenizer_json(tokenizer_path)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = worker_encoder(tokenizer)
         for batch in by_bytes(batches, "text"):
             ids, totals = encoder.encode(texts_of(batch.column("text")), end_id)
             cuts = [binary_lengths(n, sequence_length) for n in totals.tolist()]

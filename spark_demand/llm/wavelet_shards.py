@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spark_demand.llm.arrow_rows import by_bytes, texts_of
-from spark_demand.llm.word_ids import WordEncoder, tokenizer_json
+from spark_demand.llm.word_ids import tokenizer_json, worker_encoder
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -178,7 +178,7 @@ def write_shards(
     tokenizer = tokenizer_json(tokenizer_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = worker_encoder(tokenizer)
         levels = int(max(len(encoder.closes_word) - 1, end_id)).bit_length()
         ids, doc_ids, lengths = [], [], []
         for batch in by_bytes(batches, "text"):
@@ -188,7 +188,6 @@ def write_shards(
             lengths.append(counts)
         if not doc_ids:
             return
-        encoder.reset()
         matrix = WaveletMatrix.build(np.concatenate(ids), levels)
         row = {
             "shard": TaskContext.get().partitionId(),

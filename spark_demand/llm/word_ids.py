@@ -2,7 +2,7 @@
 
 The tokenizer used here drops white space and never joins characters across
 it, so a text's ids are the ids of its words in a row.  Natural text repeats
-its words, so each task asks the library once per distinct word and looks the
+its words, so a worker asks the library once per distinct word and looks the
 rest up, which is several times faster than encoding whole texts.
 """
 
@@ -13,6 +13,7 @@ import re
 import sys
 import unicodedata
 from collections.abc import Sequence
+from types import ModuleType
 
 import numpy as np
 from pyspark import cloudpickle
@@ -20,8 +21,8 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Words a task remembers before it starts afresh; bounds its memory.
-MAX_WORDS = 1_000_000
+#: Words a worker remembers before it starts afresh; bounds its memory.
+MAX_WORDS = 1_200_000
 #: Longer words are encoded each time and not remembered.
 MAX_WORD_BYTES = 64
 #: White space that is not ASCII separates words too, but only for the library.
@@ -45,6 +46,18 @@ def take_runs(values: np.ndarray, ends: np.ndarray, which: np.ndarray) -> tuple[
     return values[np.arange(size) + np.repeat(starts - total + lengths, lengths)], lengths
 
 
+def worker_encoder(tokenizer: str) -> WordEncoder:
+    """This Python worker's encoder.
+
+    Spark gives a worker one task after another; words that one has looked up
+    serve the next.  ``MAX_WORDS`` bounds the memory.
+    """
+    kept = sys.modules.setdefault("spark_demand_worker_state", ModuleType("spark_demand_worker_state"))
+    if getattr(kept, "tokenizer", None) != tokenizer:
+        kept.tokenizer, kept.encoder = tokenizer, WordEncoder(tokenizer)
+    return kept.encoder
+
+
 class WordEncoder:
     """Encodes texts through a word table that fills as words turn up."""
 
@@ -121,7 +134,7 @@ class WordEncoder:
         if len(self.codes) > MAX_WORDS:
             self.reset()
         if end_id_word not in self.codes:
-            self._add([end_id_word], np.array([end_id]), np.array([1]))
+            self._add([end_id_word], np.array([0]), np.array([1]))
         words: list[bytes] = []
         counts = np.empty(len(texts), np.int64)
         for i, text in enumerate(texts):
@@ -135,6 +148,7 @@ class WordEncoder:
         codes = np.fromiter(map(self.codes.__getitem__, words), np.int64, len(words))
         ids, lengths = take_runs(self.ids, self.ends, codes)
         closed = np.cumsum(lengths)[np.cumsum(counts) - 1]
+        ids[closed - 1] = end_id
         return ids, np.diff(closed, prepend=0)
 
 

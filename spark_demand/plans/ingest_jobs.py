@@ -75,7 +75,8 @@ def ingest_workbooks(spark: SparkSession, files: DataFrame, state: str) -> DataF
 
     Byte-identical uploads load once, under the earliest modification time
     and then the smallest path; the other copies are recorded as skipped.
-    Files whose content the manifest already holds are not read again.
+    Files whose content the manifest already holds are not read again; one
+    that arrives under a new path is recorded as a skipped copy.
     Files whose header lacks ``timestamp`` or ``menu`` go to the file
     quarantine, rows without a valid time or with an empty menu cell to the
     row quarantine.
@@ -84,8 +85,14 @@ def ingest_workbooks(spark: SparkSession, files: DataFrame, state: str) -> DataF
     attempt = new_attempt()
     hashed = files.select("path", "modification_time", "content", F.sha2("content", 256).alias("file_sha"))
     first = F.row_number().over(Window.partitionBy("file_sha").orderBy("modification_time", "path"))
-    done = manifest.read().select("file_sha").distinct()
-    pending = hashed.withColumn("_copy", first).join(done, "file_sha", "left_anti")
+    done = manifest.read().select("file_sha", "path").distinct()
+    known = done.select("file_sha").distinct().withColumn("_known", F.lit(True))
+    pending = (
+        hashed.withColumn("_copy", first)
+        .join(done, ["file_sha", "path"], "left_anti")
+        .join(known, "file_sha", "left")
+        .withColumn("_copy", F.when(F.col("_known"), F.lit(2)).otherwise(F.col("_copy")))
+    )
     staging = f"{state}/staging/{attempt}"
     pending.select("path", "modification_time", "file_sha", "_copy").write.parquet(f"{staging}/files")
     listed = spark.read.parquet(f"{staging}/files")
@@ -160,7 +167,7 @@ BATCH_LOG_SCHEMA = T.StructType(
 
 
 def merge_daily_batches(
-    spark: SparkSession, raw_sales: DataFrame, state: str, max_batches: int | None = None
+    spark: SparkSession, raw_sales: DataFrame, state: str, max_batches: int | None = None, close_last_day: bool = False
 ) -> DataFrame:
     """Merge every not-yet-merged day of logged lines into the demand table.
 
@@ -170,7 +177,9 @@ def merge_daily_batches(
     are inserted), written to a new folder; only then are the batches logged
     with that version.  A stop before the log entry leaves a version nobody
     reads, and the rerun rebuilds it from the last logged version, so no
-    batch is ever counted twice.  With ``max_batches`` only that many of the
+    batch is ever counted twice.  The newest day in the log may still get
+    lines, so it waits until the log has passed it; ``close_last_day`` merges
+    it too, for a log that is known to be complete.  With ``max_batches`` only that many of the
     oldest pending days are merged, for running one day at a time.  Returns
     the current table.
     """
@@ -189,6 +198,8 @@ def merge_daily_batches(
         F.col("sold_at").alias("ts"),
         F.col("menu").alias("item"),
     )
+    if not close_last_day:
+        lines = lines.where(F.col("batch_day") < F.lit(lines.agg(F.max("batch_day")).first()[0]))
     valid = lines.where(P.is_valid_sale()).withColumn("date", F.to_date("ts"))
     pending = valid.join(entries.select("batch_day"), "batch_day", "left_anti")
     # One row per pending day: at most the number of days in the log.
@@ -215,11 +226,11 @@ def merge_daily_batches(
 
 
 def daily_demand_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the whole sales log day by day, then rerun to show no batch counts twice."""
+    """Merge all days of a complete sales log at once, then rerun to show no batch counts twice."""
     state = run_folder(spark, "daily_demand_upsert")
     raw = read_pos_sales(spark, root)
-    merge_daily_batches(spark, raw, state)
-    return merge_daily_batches(spark, raw, state)
+    merge_daily_batches(spark, raw, state, close_last_day=True)
+    return merge_daily_batches(spark, raw, state, close_last_day=True)
 
 
 DAILY_DEMAND_UPSERT_SQL = """

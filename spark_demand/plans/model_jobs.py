@@ -311,13 +311,22 @@ def backtest_fitted(spark: SparkSession, root: str, weeks: int = 8) -> DataFrame
     return fitted_backtest(P.bind_sales(raw), result.model, weeks)
 
 
-def forecast_job(spark: SparkSession, root: str) -> DataFrame:
-    """Train a model, then run the forecast job with it; returns the long forecast."""
+def forecast_job(
+    spark: SparkSession, root: str, model_path: str | None = None, days: int = PREDICTION_DAYS
+) -> DataFrame:
+    """Forecast ``days`` days of every item with a saved model; returns the long forecast.
+
+    The model at ``model_path`` is loaded as it was saved and nothing is
+    fitted.  Only without a path is a model trained first.  The forecast, its
+    slices, pivots and reports are written to a new folder.
+    """
     from spark_demand.plans.report_jobs import write_forecast_outputs
 
-    result, work, raw = _train_here(spark, root, "forecast_job")
-    saved = S.load_model(spark, result.model_path)
-    sales = P.bind_sales(raw)
-    long = _persist(forecast_rows(sales, saved), f"{work}/forecast_table")
+    if model_path is None:
+        model_path = _train_here(spark, root, "forecast_job")[0].model_path
+    work = run_folder(spark, "forecast_job")
+    saved = S.load_model(spark, model_path)
+    sales = P.bind_sales(read_pos_sales(spark, root))
+    long = _persist(forecast_rows(sales, saved, days), f"{work}/forecast_table")
     write_forecast_outputs(spark, sales, long, f"{work}/outputs")
     return long

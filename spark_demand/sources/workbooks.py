@@ -52,8 +52,12 @@ CELLS_SCHEMA = T.StructType(
 )
 
 
-def _column_of(ref: str) -> str:
-    return re.match(r"[A-Z]+", ref).group(0)
+def _column_of(ref: str) -> int:
+    """A cell reference's column, counted from 0."""
+    column = 0
+    for letter in re.match(r"[A-Z]+", ref).group(0):
+        column = column * 26 + ord(letter) - ord("A") + 1
+    return column - 1
 
 
 def _text(node) -> str:
@@ -105,16 +109,19 @@ def decode_workbook(path: str, content: bytes) -> list[tuple]:
         time_col = item_col = None
         out = []
         header_seen = False
+        number = 0
         with z.open(sheet_path) as fh:
             for _, row in ET.iterparse(fh):
                 if row.tag != f"{_NS}row":
                     continue
-                number = int(row.get("r"))
-                cells = {}
+                # References are optional; without one, a row or cell follows the last.
+                number = int(row.get("r") or number + 1)
+                cells, column = {}, -1
                 for c in row.iter(f"{_NS}c"):
+                    column = _column_of(c.get("r")) if c.get("r") else column + 1
                     kind, text = _cell_value(c, shared)
                     if kind is not None and text != "":
-                        cells[_column_of(c.get("r"))] = (kind, text)
+                        cells[column] = (kind, text)
                 row.clear()
                 if number == 1:
                     header_seen = True
@@ -134,7 +141,7 @@ def decode_workbook(path: str, content: bytes) -> list[tuple]:
         if not header_seen:
             return [(path, False, date1904, None, None, None, None, "header")]
         return out
-    except (zipfile.BadZipFile, KeyError, ET.ParseError, ValueError, IndexError) as exc:
+    except Exception as exc:  # a damaged file can fail anywhere; its reason goes to the quarantine
         return [(path, False, False, None, None, None, None, f"unreadable: {type(exc).__name__}")]
 
 

@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from spark_demand.sources.commit_log import CommitLog, committed_rows, new_attempt, read_folder
 from spark_demand.sources.tables import POS_SALES_SCHEMA
+from spark_demand.sources.writers import is_folder
 
 LATE_AFTER_DAYS = 3
 """A line is late from midnight starting this many days after its sale day."""
@@ -42,6 +43,8 @@ COUNTS_SCHEMA = T.StructType(
         T.StructField("attempt", T.StringType()),
     ]
 )
+# Late lines keep arriving after a day is final, so their count is not part of it.
+FINAL_SCHEMA = T.StructType([f for f in COUNTS_SCHEMA.fields if f.name != "late"])
 PROGRESS_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.LongType()),
@@ -115,14 +118,15 @@ class DailyDemandStream:
                 .unionByName(this_batch)
                 .where(window)
                 .groupBy("item", "date")
-                .agg(F.sum("quantity").alias("quantity"), F.sum("late").alias("late"))
+                .agg(F.sum("quantity").alias("quantity"))
+                .where("quantity > 0")
             )
             totals.select("*", *stamp).write.parquet(f"{self.final}/{attempt}")
         progress.commit(spark.createDataFrame([(batch_id, reached, attempt)], PROGRESS_SCHEMA))
 
     def final_counts(self, spark: SparkSession) -> DataFrame:
         """Days emitted as final so far, from committed batches."""
-        return committed_rows(read_folder(spark, self.final, COUNTS_SCHEMA), self._progress(spark))
+        return committed_rows(read_folder(spark, self.final, FINAL_SCHEMA), self._progress(spark))
 
     def totals(self, spark: SparkSession) -> DataFrame:
         """Counts per item and sale day over every committed batch."""
@@ -164,7 +168,10 @@ def streaming_daily_demand(spark: SparkSession, root: str) -> DataFrame:
     from spark_demand.workspace import run_folder
 
     state = run_folder(spark, "streaming_daily_demand")
-    query, stream = start_stream(spark, root, state, file_pattern="pos_sales.parquet")
+    table = f"{root}/pos_sales.parquet"
+    # A table of part files is streamed from its own folder, a single file from the one around it.
+    folder, pattern = (table, "*.parquet") if is_folder(spark, table) else (root, "pos_sales.parquet")
+    query, stream = start_stream(spark, folder, state, file_pattern=pattern)
     query.awaitTermination()
     return stream.totals(spark).where((F.col("quantity") > 0) | (F.col("late") > 0))
 

@@ -9,11 +9,13 @@ import re
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spark_demand.plans import io_queries as IO
 from spark_demand.plans import ingest_jobs as IJ
 from spark_demand.sources import workbooks as WB
+from spark_demand.sources import writers as W
 from spark_demand.sources.commit_log import CommitLog
 from spark_demand.sources.forecast_csv import parse_forecast_csv
 from tests.oracle import duckdb_rows
@@ -164,3 +166,42 @@ def test_ingest_loads_each_distinct_file_once(spark, data_dir, scratch_dir):
     got = {(r.path, r.row_number) for r in IJ.ingest_workbooks(spark, files, scratch_dir).collect()}
     assert got == expected
     assert not any(p.endswith(" (1).xlsx") for p in kept)
+
+
+def test_long_quoted_fields_and_blank_names(spark, scratch_dir):
+    long = "a\"," * 50_000
+    line = spark.createDataFrame([(f'1,"{long.replace(chr(34), chr(34) * 2)}",2',)], "line string")
+    fields = line.select(F.transform(W.csv_fields(F.col("line")), W.unquote_csv_field)).first()[0]
+    assert fields == ["1", long, "2"]
+    day = dt.date(2024, 1, 1)
+    rows = [(1, 0, 5, 1.0, 0.5, 2.0, name, day) for name in ("", None, " tea", 'a"b,c')]
+    saved = spark.createDataFrame(
+        rows, "run_id long, menu_id int, time_idx int, predicted_quantity float, p10 float, p90 float, menu string, date date"
+    )
+    W.write_forecast_csv(saved, f"{scratch_dir}/csv")
+    back = {r.menu for r in W.read_forecast_csv_folder(spark, f"{scratch_dir}/csv").collect()}
+    assert back == {"", None, " tea", 'a"b,c'}
+
+
+def test_damaged_workbooks_and_later_copies(spark, scratch_dir):
+    good = _workbook([[("n", 45352.5), ("s", "tea")]])
+    # Made up for the test: the same workbook without cell references, and one with broken bytes.
+    plain = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(good)) as old, zipfile.ZipFile(plain, "w", zipfile.ZIP_DEFLATED) as new:
+        for name in old.namelist():
+            text = old.read(name).decode()
+            new.writestr(name, re.sub(r' r="[A-Z]*[0-9]+"', "", text) if "sheet1" in name else text)
+    damaged = bytearray(plain.getvalue())
+    at = plain.getvalue().index(b"sheet1.xml") + 10
+    damaged[at : at + 40] = b"\xff" * 40
+    schema = "path string, modification_time timestamp_ntz, content binary"
+    when = dt.datetime(2024, 4, 1)
+    files = [("/b.xlsx", when, bytearray(plain.getvalue())), ("/c.xlsx", when, damaged)]
+    log = IJ.ingest_workbooks(spark, spark.createDataFrame(files, schema), scratch_dir)
+    assert [(r.path, r.row_number, r.item) for r in log.collect()] == [("/b.xlsx", 2, "tea")]
+    files.append(("/a.xlsx", when, bytearray(plain.getvalue())))
+    assert IJ.ingest_workbooks(spark, spark.createDataFrame(files, schema), scratch_dir).count() == 1
+    manifest = CommitLog(spark, f"{scratch_dir}/manifest", IJ.MANIFEST_SCHEMA).read()
+    assert {r.path: r.status for r in manifest.collect()} == {
+        "/a.xlsx": "skipped_copy", "/b.xlsx": "loaded", "/c.xlsx": "quarantined",
+    }

@@ -31,13 +31,31 @@ def test_upsert_rerun_and_new_batches(spark, data_dir, scratch_dir):
     early = raw.where(F.to_date("recorded_at") < F.lit(dt.date(2024, 6, 1)))
     IJ.merge_daily_batches(spark, early, scratch_dir)
     IJ.merge_daily_batches(spark, early, scratch_dir)
-    full = IJ.merge_daily_batches(spark, raw, scratch_dir)
+    full = IJ.merge_daily_batches(spark, raw, scratch_dir, close_last_day=True)
     expected = P.daily_demand(P.bind_sales(raw))
     diff = full.select("item", "date", "quantity").exceptAll(expected)
     assert diff.count() == 0
     assert full.count() == expected.count()
 
 
+def test_upsert_after_a_stop_within_a_day(spark, data_dir, scratch_dir):
+    raw = read_pos_sales(spark, f"{data_dir}/sf0.01")
+    IJ.merge_daily_batches(spark, raw.where(F.col("recorded_at") < F.lit(dt.datetime(2024, 6, 1, 16))), scratch_dir)
+    full = IJ.merge_daily_batches(spark, raw, scratch_dir, close_last_day=True)
+    assert full.select("item", "date", "quantity").exceptAll(P.daily_demand(P.bind_sales(raw))).count() == 0
+    valid = raw.where("sold_at is not null and menu is not null").count()
+    assert full.agg(F.sum("quantity")).first()[0] == valid
+
+
+def test_stream_reads_a_table_of_part_files(spark, data_dir, scratch_dir):
+    root = f"{data_dir}/sf0.001"
+    read_pos_sales(spark, root).repartition(3).write.parquet(f"{scratch_dir}/pos_sales.parquet")
+    parts = DS.streaming_daily_demand(spark, scratch_dir)
+    whole = DS.streaming_daily_demand(spark, root)
+    assert parts.count() > 0
+    assert parts.exceptAll(whole).count() == whole.exceptAll(parts).count() == 0
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_streaming_counts(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
@@ -155,10 +173,19 @@ def test_forecast_job_rows(spark, data_dir):
         assert r.forecast == r.quantiles[3] and r.lower == r.quantiles[1] and r.upper == r.quantiles[5]
 
 
+def test_forecast_with_a_saved_model_fits_nothing(spark, data_dir, monkeypatch):
+    root = f"{data_dir}/sf0.001"
+    model = MJ._train_here(spark, root, "saved_model")[0].model_path
+    monkeypatch.setattr(MJ, "train", None)
+    once, again = (MJ.forecast_job(spark, root, model, days=30) for _ in range(2))
+    assert once.agg(F.max("step")).first()[0] == 30
+    assert once.exceptAll(again).count() == again.exceptAll(once).count() == 0
+
+
 def test_upsert_one_day_at_a_time_matches_bulk(spark, data_dir, scratch_dir):
     raw = read_pos_sales(spark, f"{data_dir}/sf0.001").where(F.to_date("recorded_at") < F.lit(dt.date(2024, 1, 8)))
     for _ in range(10):
-        table = IJ.merge_daily_batches(spark, raw, scratch_dir, max_batches=1)
+        table = IJ.merge_daily_batches(spark, raw, scratch_dir, max_batches=1, close_last_day=True)
     expected = P.daily_demand(P.bind_sales(raw))
     assert table.select("item", "date", "quantity").exceptAll(expected).count() == 0
     assert table.count() == expected.count()

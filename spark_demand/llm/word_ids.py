@@ -25,8 +25,9 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 MAX_WORDS = 1_200_000
 #: Longer words are encoded each time and not remembered.
 MAX_WORD_BYTES = 64
-#: White space that is not ASCII separates words too, but only for the library.
-_UPPER_SPECIAL = re.compile(rb"<\|")
+#: May open a special token, whose letters must keep their case.
+_SPECIAL = re.compile(rb"<\|")
+#: Signs that never join the letter or digit before them.
 _ENDING = b".,"
 
 
@@ -158,4 +159,4 @@ end_id_word = b" "
 
 def split_words(text: bytes) -> list[bytes]:
     """Words between ASCII white space, A-Z lower-cased unless special tokens may occur."""
-    return (text if _UPPER_SPECIAL.search(text) else text.lower()).split()
+    return (text if _SPECIAL.search(text) else text.lower()).split()

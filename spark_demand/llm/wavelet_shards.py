@@ -34,7 +34,7 @@ from spark_demand.llm.word_ids import tokenizer_json, worker_encoder
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Text bytes of a shard, on average; bounds the memory of a task.
-SHARD_BYTES = 32 << 20
+SHARD_BYTES = 16 << 20
 #: Bytes of a plane between two entries of its rank directory.
 BLOCK = 64
 

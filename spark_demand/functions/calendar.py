@@ -18,9 +18,3 @@ def weekday_name(date: Column | str) -> Column:
     """Full English weekday name of a date, from a fixed list, not the locale."""
     names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
     return F.element_at(names, weekday_no(date))
-
-
-def weekday_names_by_number() -> Column:
-    """Name for an ISO weekday number column ``weekday_no``."""
-    names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
-    return F.element_at(names, F.col("weekday_no"))

@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spark_demand import PREDICTION_DAYS
+from spark_demand.workspace import run_folder, written_once
 
 
 # --- binding and validation -------------------------------------------------
@@ -141,6 +142,10 @@ def global_positions(df: DataFrame, *order: Column, partitions: int | None = Non
     earlier ranges (a table with one row per range, small by construction
     and broadcast) plus its position within its own range.  The order must
     be total (ties broken) for the result to be deterministic.
+
+    Range bounds come from a sample, so two evaluations may cut differently;
+    the ranged rows are therefore written once to the shared folder, and both
+    the counts and the result read that table.
     """
     spark = df.sparkSession
     if partitions is None:
@@ -152,7 +157,9 @@ def global_positions(df: DataFrame, *order: Column, partitions: int | None = Non
             {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
         )
         .withColumn("_pos", F.col("_row") - F.shiftleft(F.col("_range").cast("long"), 33))
+        .drop("_row")
     )
+    ranged = written_once(ranged, run_folder(spark, "positions"))
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_range",
@@ -164,7 +171,7 @@ def global_positions(df: DataFrame, *order: Column, partitions: int | None = Non
     return (
         ranged.join(F.broadcast(offsets), "_range")
         .withColumn("_position", F.col("_offset") + F.col("_pos"))
-        .drop("_range", "_row", "_pos", "_offset")
+        .drop("_range", "_pos", "_offset")
     )
 
 

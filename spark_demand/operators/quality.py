@@ -63,16 +63,21 @@ def null_counts(tables: dict[str, DataFrame]) -> DataFrame:
 def repeated_lines(raw: DataFrame, key: str = "sale_id") -> DataFrame:
     """Keys found on more than one row, with the copy count and whether all agree.
 
-    Copies agree when the smallest and largest whole row are equal; row
-    structs order nulls consistently, so null fields compare equal.
+    Keys are counted first, from their own column alone; whole rows are read
+    and compared only where a key repeats.  Copies agree when the smallest
+    and largest whole row are equal; row structs order nulls consistently, so
+    null fields compare equal.
     """
-    row = F.struct(*[F.col(c) for c in raw.columns])
-    grouped = raw.groupBy(key).agg(
-        F.count(F.lit(1)).alias("copies"), F.min(row).alias("_lo"), F.max(row).alias("_hi")
+    repeated = (
+        raw.groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_key")
     )
-    return grouped.where(F.col("copies") > 1).select(
-        key, "copies", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical")
+    row = F.struct(*[F.col(c) for c in raw.columns])
+    grouped = (
+        raw.join(repeated, F.col(key).eqNullSafe(F.col("_key")), "left_semi")
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("copies"), F.min(row).alias("_lo"), F.max(row).alias("_hi"))
     )
+    return grouped.select(key, "copies", F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"))
 
 
 def item_row_counts(raw: DataFrame, item_col: str = "menu") -> DataFrame:
@@ -111,12 +116,6 @@ def canonical_name(names: pd.Series) -> pd.Series:
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().lower())
 
 
-@F.pandas_udf(T.StringType())
-def unicode_lower(names: pd.Series) -> pd.Series:
-    """Unicode lower-case form of a name, nothing trimmed."""
-    return names.map(lambda s: None if s is None else s.lower())
-
-
 def item_spelling_variants(sales: DataFrame) -> DataFrame:
     """Items whose canonical spelling is shared with another item, for review.
 
@@ -137,7 +136,7 @@ def pivot_name_clashes(sales: DataFrame) -> DataFrame:
     lower-case form is one of the report's own column names.
     """
     items = normalize_sales(sales).select("item").distinct()
-    lowered = items.withColumn("_lower", unicode_lower("item"))
+    lowered = items.withColumn("_lower", F.lower("item"))
     sized = lowered.withColumn("_same", F.count(F.lit(1)).over(Window.partitionBy("_lower")))
     case = sized.where(F.col("_same") > 1).select("item", F.lit("case").alias("reason"))
     reserved = sized.where(F.col("_lower").isin(*RESERVED_PIVOT_NAMES)).select(

@@ -162,10 +162,11 @@ def pivot_by_date(spark: SparkSession, root: str) -> DataFrame:
     order, is written as one CSV per run; the long form is returned.
     """
     from spark_demand.sources.writers import pivot_lines, write_pivot_csv
-    from spark_demand.workspace import run_folder
+    from spark_demand.workspace import run_folder, written_once
 
-    long = R.pivot_by_date_long(_saved(spark, root))
-    write_pivot_csv(pivot_lines(long, "run_id", "date", "item", "quantity"), "run_id", run_folder(spark, "date_pivot"))
+    out = run_folder(spark, "date_pivot")
+    long = written_once(R.pivot_by_date_long(_saved(spark, root)), f"{out}/long")
+    write_pivot_csv(pivot_lines(long, "run_id", "date", "item", "quantity"), "run_id", f"{out}/pivot")
     return long
 
 

@@ -23,7 +23,7 @@ from spark_demand.operators import panel as P
 from spark_demand.operators import windows as Wn
 from spark_demand.sources import model_store as S
 from spark_demand.sources.tables import read_pos_sales
-from spark_demand.workspace import run_folder
+from spark_demand.workspace import run_folder, written_once
 
 BLEND_STEPS = (0.0, 0.25, 0.5, 0.75, 1.0)
 """Fractions of the fitted correction tried on the validation windows."""
@@ -40,12 +40,6 @@ def _levels_text(levels) -> str:
     return ",".join(str(x) for x in levels)
 
 
-def _persist(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back, cutting its lineage."""
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def train(
     spark: SparkSession,
     raw_sales: DataFrame,
@@ -71,7 +65,7 @@ def train(
     # The raw log is read once, to write the daily counts; the bounds and the
     # valid-row total come from that small table, and the dropped-row count
     # from the log's row count, which needs no column data.
-    daily = _persist(P.daily_demand(sales), f"{work}/daily_demand")
+    daily = written_once(P.daily_demand(sales), f"{work}/daily_demand")
     scan = daily.agg(
         F.sum("quantity").alias("valid"),
         F.min("date").alias("first"),
@@ -87,7 +81,7 @@ def train(
     # array, one slice per core (the passes are CPU-bound numpy), cut from its
     # lineage in the shared folder.  Windows are cut from the arrays in tasks.
     slots = spark.sparkContext.defaultParallelism
-    arrays = _persist(Mdl.series_arrays(series).repartition(slots), f"{work}/training_series")
+    arrays = written_once(Mdl.series_arrays(series).repartition(slots), f"{work}/training_series")
     fitted = Mdl.fit_forecaster(arrays, LEVELS, context_days, horizon_days, iterations=iterations, seed=seed)
 
     candidates = [Mdl.blend(fitted, alpha) for alpha in BLEND_STEPS]
@@ -98,7 +92,7 @@ def train(
     model = candidates[pick]
 
     mean, std = Wn.day_index_moments(daily, F.lit(first), F.lit(last))
-    dictionary = _persist(P.item_dictionary(daily.select("item")), f"{work}/item_dictionary")
+    dictionary = written_once(P.item_dictionary(daily.select("item")), f"{work}/item_dictionary")
     settings = {
         "context_days": context_days,
         "horizon_days": horizon_days,
@@ -327,6 +321,6 @@ def forecast_job(
     work = run_folder(spark, "forecast_job")
     saved = S.load_model(spark, model_path)
     sales = P.bind_sales(read_pos_sales(spark, root))
-    long = _persist(forecast_rows(sales, saved, days), f"{work}/forecast_table")
+    long = written_once(forecast_rows(sales, saved, days), f"{work}/forecast_table")
     write_forecast_outputs(spark, sales, long, f"{work}/outputs")
     return long

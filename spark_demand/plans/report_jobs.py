@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from spark_demand.functions.calendar import weekday_name, weekday_no
 from spark_demand.operators import reports as R
-from spark_demand.operators.quality import RESERVED_PIVOT_NAMES, unicode_lower
+from spark_demand.operators.quality import RESERVED_PIVOT_NAMES
 from spark_demand.sources import writers as W
 from spark_demand.sources.forecast_csv import parse_forecast_csv
 from spark_demand.sources.tables import read_forecast_csv_files, read_menu_forecasts
-from spark_demand.workspace import run_folder
+from spark_demand.workspace import run_folder, written_once
 
 SLICE_DAYS = (7, 30, 365)
 """Next week, next month and next year."""
@@ -31,7 +31,7 @@ def _csv(df: DataFrame, path: str) -> None:
 def column_clashes(long: DataFrame, key: str, column: str = "item") -> DataFrame:
     """Per ``key``, names that cannot be distinct pivot columns, with the reason."""
     names = long.where(F.col(column).isNotNull()).select(key, F.col(column).alias("item")).distinct()
-    lowered = names.withColumn("_lower", unicode_lower("item"))
+    lowered = names.withColumn("_lower", F.lower("item"))
     counted = lowered.withColumn("_same", F.count(F.lit(1)).over(Window.partitionBy(key, "_lower")))
     case = counted.where(F.col("_same") > 1).select(key, "item", F.lit("case").alias("reason"))
     reserved = counted.where(F.col("_lower").isin(*RESERVED_PIVOT_NAMES)).select(
@@ -54,8 +54,8 @@ def weekday_report(saved: DataFrame) -> DataFrame:
 
 def weekday_report_job(spark: SparkSession, root: str) -> DataFrame:
     """Weekday x item sums per saved run with totals; writes the wide report."""
-    report = weekday_report(read_menu_forecasts(spark, root))
     out = run_folder(spark, "weekday_report")
+    report = written_once(weekday_report(read_menu_forecasts(spark, root)), f"{out}/long")
     lines = W.pivot_lines(report, "run_id", "weekday_no", "item", "quantity", label="weekday", total="Total")
     W.write_pivot_csv(lines, "run_id", f"{out}/pivot")
     column_clashes(report, "run_id").write.parquet(f"{out}/column_clashes")
@@ -97,8 +97,8 @@ def horizon_reports(saved: DataFrame, slices=SLICE_DAYS, future_days: int = 7) -
 
 def horizon_reports_job(spark: SparkSession, root: str) -> DataFrame:
     """Next week, month and year slices of each saved run, totalled per date and item."""
-    report = horizon_reports(read_menu_forecasts(spark, root))
     out = run_folder(spark, "horizon_reports")
+    report = written_once(horizon_reports(read_menu_forecasts(spark, root)), f"{out}/long")
     for n in SLICE_DAYS:
         part = report.where(F.col("slice_days") == n).drop("slice_days")
         _csv(part, f"{out}/slice_{n}/long")
@@ -133,8 +133,9 @@ def chart_trend(rows: DataFrame) -> DataFrame:
 
 def chart_trend_job(spark: SparkSession, root: str) -> DataFrame:
     """Trend rows behind the week, month and year charts of every CSV export."""
+    out = run_folder(spark, "chart_trend")
     rows = parse_forecast_csv(read_forecast_csv_files(spark, root))
-    trend = chart_trend(rows)
+    trend = written_once(chart_trend(rows), f"{out}/trend")
     future = (
         trend.select(F.col("path").alias("_p"), "date").distinct()
         .withColumn("_rank", F.row_number().over(Window.partitionBy("_p").orderBy(F.col("date").desc())))
@@ -142,7 +143,6 @@ def chart_trend_job(spark: SparkSession, root: str) -> DataFrame:
         .withColumn("start", F.min("date").over(Window.partitionBy("_p")))
         .select(F.col("_p").alias("path"), "date", "start")
     )
-    out = run_folder(spark, "chart_trend")
     sliced = trend.join(future, ["path", "date"])
     for n in SLICE_DAYS:
         _csv(sliced.where(F.col("date") <= F.date_add("start", n - 1)).drop("start"), f"{out}/trend_{n}")

@@ -19,7 +19,6 @@ features), never by the data.
 
 from __future__ import annotations
 
-import datetime as dt
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spark_demand.operators.model import FEATURES, QuantileForecaster
-from spark_demand.sources.commit_log import CommitLog, new_attempt
+from spark_demand.sources.commit_log import latest_version, new_attempt, publish_version
 
 COEFFICIENTS_SCHEMA = T.StructType(
     [
@@ -66,24 +65,6 @@ def coefficients_frame(spark: SparkSession, model: QuantileForecaster) -> DataFr
     return spark.createDataFrame(rows, COEFFICIENTS_SCHEMA)
 
 
-VERSIONS_SCHEMA = T.StructType(
-    [T.StructField("version", T.StringType()), T.StructField("saved_at", T.TimestampNTZType())]
-)
-
-
-def _versions(spark: SparkSession, path: str) -> CommitLog:
-    return CommitLog(spark, f"{path}/_versions", VERSIONS_SCHEMA)
-
-
-def model_folder(spark: SparkSession, path: str) -> str:
-    """Folder of the latest model saved at ``path``."""
-    latest = _versions(spark, path).read().orderBy(F.col("saved_at").desc(), F.col("version").desc()).limit(1)
-    rows = latest.collect()
-    if not rows:
-        raise FileNotFoundError(f"no model saved at {path}")
-    return f"{path}/{rows[0]['version']}"
-
-
 def save_model(
     spark: SparkSession,
     path: str,
@@ -101,24 +82,23 @@ def save_model(
     dictionary.select("item", "item_id").write.parquet(f"{folder}/item_dictionary")
     settings_rows = [(str(k), str(v)) for k, v in settings.items()]
     spark.createDataFrame(settings_rows, SETTINGS_SCHEMA).coalesce(1).write.parquet(f"{folder}/settings")
-    saved_at = dt.datetime.now()
-    _versions(spark, path).commit(spark.createDataFrame([(version, saved_at)], VERSIONS_SCHEMA))
+    publish_version(spark, path, version)
     return folder
 
 
 def read_settings(spark: SparkSession, path: str) -> DataFrame:
     """The settings table of the latest model at ``path``."""
-    return spark.read.schema(SETTINGS_SCHEMA).parquet(f"{model_folder(spark, path)}/settings")
+    return spark.read.schema(SETTINGS_SCHEMA).parquet(f"{latest_version(spark, path)}/settings")
 
 
 def read_coefficients(spark: SparkSession, path: str) -> DataFrame:
     """The coefficients table of the latest model at ``path``."""
-    return spark.read.schema(COEFFICIENTS_SCHEMA).parquet(f"{model_folder(spark, path)}/coefficients")
+    return spark.read.schema(COEFFICIENTS_SCHEMA).parquet(f"{latest_version(spark, path)}/coefficients")
 
 
 def load_model(spark: SparkSession, path: str) -> SavedModel:
     """Restore the latest model saved by :func:`save_model` at ``path``."""
-    folder = model_folder(spark, path)
+    folder = latest_version(spark, path)
     settings = {r["name"]: r["value"] for r in spark.read.schema(SETTINGS_SCHEMA).parquet(f"{folder}/settings").collect()}
     levels = tuple(float(x) for x in settings["levels"].split(","))
     horizon = int(settings["horizon_days"])

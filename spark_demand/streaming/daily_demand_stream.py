@@ -28,7 +28,6 @@ from pyspark.sql import types as T
 
 from spark_demand.sources.commit_log import CommitLog, committed_rows, new_attempt, read_folder
 from spark_demand.sources.tables import POS_SALES_SCHEMA
-from spark_demand.sources.writers import is_folder
 
 LATE_AFTER_DAYS = 3
 """A line is late from midnight starting this many days after its sale day."""
@@ -165,7 +164,7 @@ def start_stream(
 
 def streaming_daily_demand(spark: SparkSession, root: str) -> DataFrame:
     """Stream the whole sales log through the count, then return the totals."""
-    from spark_demand.workspace import run_folder
+    from spark_demand.workspace import is_folder, run_folder
 
     state = run_folder(spark, "streaming_daily_demand")
     table = f"{root}/pos_sales.parquet"

@@ -181,6 +181,24 @@ def test_long_quoted_fields_and_blank_names(spark, scratch_dir):
     W.write_forecast_csv(saved, f"{scratch_dir}/csv")
     back = {r.menu for r in W.read_forecast_csv_folder(spark, f"{scratch_dir}/csv").collect()}
     assert back == {"", None, " tea", 'a"b,c'}
+    W.write_forecast_csv(saved.limit(1), f"{scratch_dir}/csv")
+    assert W.read_forecast_csv_folder(spark, f"{scratch_dir}/csv").count() == 1
+
+
+def test_pivot_files_keep_names_and_gaps(spark, scratch_dir):
+    names = ["Tea", "tea", "date", 'a "b", c', "two\nlines", "", " cr\r", "zz"]
+    cells = {(run, day, n): float(i + run) for run in (1, 2) for day in ("d1", "d2", "d3")
+             for i, n in enumerate(names) if (i + len(day) * run + int(day[1])) % 3}
+    long = spark.createDataFrame([(*k, v) for k, v in cells.items()], "run long, date string, item string, q double")
+    W.write_pivot_csv(W.pivot_lines(long, "run", "date", "item", "q"), "run", scratch_dir + "/p")
+    back = W.read_pivot_csv(spark, scratch_dir + "/p", "run", T.LongType(), "date").collect()
+    assert {(r.run, r.date, r["item"]): float(r.cell) for r in back} == cells
+    lines = [r.value for r in W.pivot_lines(long, "run", "date", "item", "q", total="Total").where("run = 1").collect()]
+    table = [next(csv.reader(io.StringIO(line, newline=""))) for line in lines]
+    assert table[0] == ["date", *sorted({n for r, _, n in cells if r == 1}), "Total"]
+    for line in table[1:]:
+        assert len(line) == len(table[0])
+        assert float(line[-1]) == sum(float(x) for x in line[1:-1] if x)
 
 
 def test_damaged_workbooks_and_later_copies(spark, scratch_dir):

@@ -157,3 +157,15 @@ def test_mean_over_steps_is_labelled_by_level(spark):
     df = spark.createDataFrame(rows, "item string, origin_date date, step int, quantiles array<double>")
     got = R.mean_over_steps(df, levels=3).first()
     assert list(got.level_means) == [2.0, 3.0, 7.0]
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_item_ids_are_dense_in_name_order(spark, reuse):
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        names = spark.range(300_000).select(F.sha2(F.col("id").cast("string"), 256).alias("item"))
+        ids = [r.item_id for r in P.item_dictionary(names, partitions=7).orderBy("item").collect()]
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
+    assert ids == list(range(300_000))

@@ -13,6 +13,7 @@ from spark_demand.operators import model as Mdl
 from spark_demand.operators import panel as P
 from spark_demand.operators import windows as Wn
 from spark_demand.plans import ingest_jobs as IJ
+from spark_demand.plans import io_queries as IO
 from spark_demand.plans import model_jobs as MJ
 from spark_demand.plans import report_jobs as RJ
 from spark_demand.sources.tables import read_pos_sales
@@ -81,6 +82,16 @@ def test_weekday_report_job_matches_sql(spark, data_dir):
     assert_matches(RJ.weekday_report_job(spark, root), RJ.WEEKDAY_REPORT_JOB_SQL, root)
 
 
+def test_chart_trend_job_averages_each_file(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    values = {}
+    for r in IO.read_forecast_csv(spark, root).where("predicted_quantity is not null").collect():
+        values.setdefault((r.path, r.date, r.menu), []).append(r.predicted_quantity)
+    trend = {(r.path, r.date, r["item"]): r["mean"] for r in RJ.chart_trend_job(spark, root).collect()}
+    assert trend.keys() == values.keys() and values
+    assert all(abs(trend[k] - sum(v) / len(v)) < 1e-6 for k, v in values.items())
+
+
 def test_horizon_reports_job_matches_sql(spark, data_dir):
     root = f"{data_dir}/odd"
     assert_matches(RJ.horizon_reports_job(spark, root), RJ.HORIZON_REPORTS_JOB_SQL, root)

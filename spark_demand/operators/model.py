@@ -47,6 +47,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 FEATURES = ("bias", "context_quantile", "same_weekday_mean", "last_week_mean")
 BASELINE_WEIGHTS = (0.0, 1.0, 0.0, 0.0)
 _CHUNK = 2048
+ALL_WINDOWS = slice(None)
 _DECIMAL = "decimal(38,12)"
 
 
@@ -150,7 +151,7 @@ def _window_chunks(horizon: int):
     return chunks
 
 
-def _series_chunks(context: int, horizon: int, last_only: bool):
+def _series_chunks(context: int, horizon: int, part: slice):
     def chunks(batches: Iterator[pd.DataFrame]):
         ctx_parts, tgt_parts, size = [], [], 0
         for pdf in batches:
@@ -161,8 +162,7 @@ def _series_chunks(context: int, horizon: int, last_only: bool):
                     continue
                 ctx = np.lib.stride_tricks.sliding_window_view(y, context)[:m]
                 tgt = np.lib.stride_tricks.sliding_window_view(y[context:], horizon)[:m]
-                if last_only:
-                    ctx, tgt = ctx[-1:], tgt[-1:]
+                ctx, tgt = ctx[part], tgt[part]
                 ctx_parts.append(ctx)
                 tgt_parts.append(tgt)
                 size += len(ctx)
@@ -217,11 +217,11 @@ def _pass_function(
     return run
 
 
-def _chunks_for(data: DataFrame, context: int, horizon: int, last_only: bool = False):
+def _chunks_for(data: DataFrame, context: int, horizon: int, part: slice):
     if "values" in data.columns:
-        return data.select("values"), _series_chunks(context, horizon, last_only)
-    if last_only:
-        raise ValueError("last_only needs series arrays")
+        return data.select("values"), _series_chunks(context, horizon, part)
+    if part != ALL_WINDOWS:
+        raise ValueError("a part of the windows needs series arrays")
     return data.select("context", "target"), _window_chunks(horizon)
 
 
@@ -241,17 +241,17 @@ def _sum_stats(data: DataFrame, fn) -> np.ndarray:
 
 
 def candidate_losses(
-    data: DataFrame, models: Sequence["QuantileForecaster"], last_only: bool = False
+    data: DataFrame, models: Sequence["QuantileForecaster"], part: slice = ALL_WINDOWS
 ) -> tuple[np.ndarray, float]:
     """Summed scaled pinball loss ``(k, H, Q)`` of each model, in one pass.
 
     ``data`` is either windows (``context, target``) or series arrays
-    (``values``); with series, ``last_only`` scores only each item's latest
-    complete window.
+    (``values``); with series, ``part`` selects each item's windows to score,
+    oldest first.
     """
     first = models[0]
     H, Q, Fn = first.weights.shape
-    source, chunks = _chunks_for(data, first.context_days, H, last_only)
+    source, chunks = _chunks_for(data, first.context_days, H, part)
     fn = _pass_function(first.weights, first.levels, 1e-3, [m.weights for m in models], chunks)
     stats = _sum_stats(source, fn)
     off = H * Q * Fn * Fn + H * Q * Fn
@@ -267,12 +267,14 @@ def fit_forecaster(
     epsilon: float = 1e-3,
     ridge: float = 1e-3,
     seed: int = 42,
+    part: slice = ALL_WINDOWS,
 ) -> QuantileForecaster:
     """Fit weights on complete training windows.
 
     ``data`` holds either windows (``context``, ``target`` arrays) or each
     item's series as one array (``values``, see :func:`series_arrays`), from
-    which every complete window is cut inside the tasks.
+    which every complete window is cut inside the tasks; ``part`` then selects
+    each item's windows to fit, oldest first.
 
     Starts from the empirical model and runs ``iterations`` majorise-minimise
     steps; a small ridge term pulls the weights toward that start so a step
@@ -285,7 +287,7 @@ def fit_forecaster(
     w0 = w.copy()
     history = []
     for _ in range(iterations):
-        source, chunks = _chunks_for(data, context_days, horizon_days)
+        source, chunks = _chunks_for(data, context_days, horizon_days, part)
         stats = _sum_stats(source, _pass_function(w, levels, epsilon, [w], chunks))
         n = max(stats[-1], 1.0)
         A = stats[: H * Q * Fn * Fn].reshape(H, Q, Fn, Fn)

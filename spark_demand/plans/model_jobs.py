@@ -28,12 +28,18 @@ from spark_demand.workspace import run_folder, written_once
 BLEND_STEPS = (0.0, 0.25, 0.5, 0.75, 1.0)
 """Fractions of the fitted correction tried on the validation windows."""
 
+VALIDATION_ORIGINS = 7
+"""Latest origins of each item, a week of them, on which the fraction is chosen."""
+
 
 @dataclass
 class TrainResult:
     model_path: str
     model: Mdl.QuantileForecaster
     evaluation: DataFrame
+    daily: DataFrame
+    cutoff: dt.date
+    last_day: dt.date
 
 
 def _levels_text(levels) -> str:
@@ -57,7 +63,8 @@ def train(
     is ``C = D - holdout_days``; training windows have every context and
     target day on or before ``C``.  The fitted correction is then blended
     with the empirical model by the fraction (from :data:`BLEND_STEPS`) with
-    the lowest loss on each item's latest training window.  The evaluation
+    the lowest loss on each item's latest week of windows.  The fit stops
+    before the first day these forecast, so it has not seen them.  The evaluation
     compares model and empirical baseline on the windows at origin ``C``,
     whose targets the fit never saw.
     """
@@ -82,10 +89,13 @@ def train(
     # lineage in the shared folder.  Windows are cut from the arrays in tasks.
     slots = spark.sparkContext.defaultParallelism
     arrays = written_once(Mdl.series_arrays(series).repartition(slots), f"{work}/training_series")
-    fitted = Mdl.fit_forecaster(arrays, LEVELS, context_days, horizon_days, iterations=iterations, seed=seed)
+    unseen = horizon_days + VALIDATION_ORIGINS - 1
+    fitted = Mdl.fit_forecaster(
+        arrays, LEVELS, context_days, horizon_days, iterations=iterations, seed=seed, part=slice(None, -unseen)
+    )
 
     candidates = [Mdl.blend(fitted, alpha) for alpha in BLEND_STEPS]
-    losses, _ = Mdl.candidate_losses(arrays, candidates, last_only=True)
+    losses, _ = Mdl.candidate_losses(arrays, candidates, part=slice(-VALIDATION_ORIGINS, None))
     totals = [float(x.sum()) for x in losses]
     pick = min(range(len(BLEND_STEPS)), key=lambda k: (round(totals[k], 9), BLEND_STEPS[k]))
     best = BLEND_STEPS[pick]
@@ -110,7 +120,18 @@ def train(
     S.save_model(spark, model_path, model, dictionary, {"time_idx": (mean or 0.0, std or 0.0)}, settings)
 
     evaluation = evaluate_at(daily, model, cutoff, last, context_days, horizon_days)
-    return TrainResult(model_path, model, evaluation)
+    return TrainResult(model_path, model, evaluation, daily, cutoff, last)
+
+
+def windows_at(daily: DataFrame, origin: dt.date, last: dt.date, context_days: int, horizon_days: int) -> DataFrame:
+    """Each item's complete window at ``origin``: ``item, origin_date, context, target``."""
+    start = F.lit(origin - dt.timedelta(days=context_days - 1))
+    framed = Wn.framed(E.recent_series(daily, start, F.lit(last)), context_days, horizon_days)
+    return framed.where(
+        (F.col("origin_date") == F.lit(origin))
+        & (F.col("_ctx_rows") == context_days)
+        & (F.col("_tgt_rows") == horizon_days)
+    ).select("item", "origin_date", "context", F.col("_ahead").alias("target"))
 
 
 def evaluate_at(
@@ -122,14 +143,7 @@ def evaluate_at(
     horizon_days: int,
 ) -> DataFrame:
     """Pinball loss per level of the model and the empirical baseline at ``origin``."""
-    start = F.lit(origin - dt.timedelta(days=context_days - 1))
-    series = E.recent_series(daily, start, F.lit(last))
-    framed = Wn.framed(series, context_days, horizon_days)
-    windows = framed.where(
-        (F.col("origin_date") == F.lit(origin))
-        & (F.col("_ctx_rows") == context_days)
-        & (F.col("_tgt_rows") == horizon_days)
-    ).select("item", "origin_date", "context", F.col("_ahead").alias("target"))
+    windows = windows_at(daily, origin, last, context_days, horizon_days)
     scored = Mdl.score(windows, model, horizon_days)
     model_rows = scored.select(
         "item", "step", "quantiles", F.element_at("target", F.col("step")).alias("actual")
@@ -200,25 +214,23 @@ def latest_windows(sales: DataFrame, context_days: int = CONTEXT_DAYS) -> DataFr
     ).select("item", "origin_date", "context")
 
 
-def forecast_rows(sales: DataFrame, saved: S.SavedModel, days: int = PREDICTION_DAYS) -> DataFrame:
+def forecast_rows(
+    sales: DataFrame, saved: S.SavedModel, days: int = PREDICTION_DAYS, require_ids: bool = True
+) -> DataFrame:
     """Long forecasts of every item's latest window with the saved model.
 
     Columns: ``item, item_id, origin_date, step, date, time_idx, quantiles,
     forecast, lower, upper``; ids come from the saved dictionary and the day
-    index from the saved day origin, so nothing is refitted.
+    index from the saved day origin, so nothing is refitted.  An item that the
+    dictionary lacks fails the job, or without ``require_ids`` has a null id.
     """
     P.check_horizon(days)
     origin = dt.date.fromisoformat(saved.settings["day_origin"])
     windows = latest_windows(sales, saved.model.context_days)
     scored = Mdl.score(windows, saved.model, days)
     with_ids = scored.join(saved.dictionary, "item", "left")
-    checked = with_ids.withColumn(
-        "item_id",
-        F.when(
-            F.col("item_id").isNull(),
-            F.raise_error(F.concat(F.lit("future row has no item id: "), F.col("item"))),
-        ).otherwise(F.col("item_id")),
-    )
+    missing = F.raise_error(F.concat(F.lit("future row has no item id: "), F.col("item")))
+    checked = with_ids.withColumn("item_id", F.coalesce("item_id", missing)) if require_ids else with_ids
     date = F.date_add("origin_date", F.col("step"))
     return checked.select(
         "item",

@@ -157,8 +157,8 @@ def write_forecast_outputs(spark: SparkSession, sales: DataFrame, long: DataFram
 
     * ``forecast``: the long forecast as CSV (quantiles as one column each);
     * ``slice_<n>`` and ``pivot_<n>``: 7-, 30- and 365-day slices from the
-      first forecast date and their date x item pivots of the 0.5 level (the
-      forecast covers 7 days, so longer slices hold the same rows);
+      first forecast date and their date x item pivots of the 0.5 level (slices
+      longer than the forecast hold all of it);
     * ``weekday``: the weekday x item report with a Total column;
     * ``bands``: per-item band tables partitioned by item;
     * ``unscored_items``: items with too little history for a window.

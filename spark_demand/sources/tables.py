@@ -36,6 +36,16 @@ MENU_FORECASTS_SCHEMA = T.StructType(
     ]
 )
 
+ORIGIN_FORECASTS_SCHEMA = T.StructType(
+    [
+        T.StructField("run_id", T.LongType()),
+        T.StructField("menu", T.StringType()),
+        T.StructField("origin_date", T.DateType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("quantiles", T.ArrayType(T.FloatType())),
+    ]
+)
+
 SALES_WORKBOOKS_SCHEMA = T.StructType(
     [
         T.StructField("path", T.StringType()),
@@ -55,6 +65,7 @@ FORECAST_CSV_SCHEMA = T.StructType(
 SCHEMAS = {
     "pos_sales": POS_SALES_SCHEMA,
     "menu_forecasts": MENU_FORECASTS_SCHEMA,
+    "origin_forecasts": ORIGIN_FORECASTS_SCHEMA,
     "sales_workbooks": SALES_WORKBOOKS_SCHEMA,
     "forecast_csv": FORECAST_CSV_SCHEMA,
 }
@@ -80,6 +91,11 @@ def read_menu_forecasts(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "menu_forecasts")
 
 
+def read_origin_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """Saved forecasts with the last day that each had seen."""
+    return read_table(spark, root, "origin_forecasts")
+
+
 def read_sales_workbooks(spark: SparkSession, root: str) -> DataFrame:
     """Uploaded sales workbooks, one row per file with its bytes."""
     return read_table(spark, root, "sales_workbooks")

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("pos_sales", "menu_forecasts", "sales_workbooks", "forecast_csv")
+TABLES = ("pos_sales", "menu_forecasts", "sales_workbooks", "forecast_csv", "origin_forecasts")
 
 
 def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:

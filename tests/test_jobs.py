@@ -211,7 +211,7 @@ def test_series_arrays_give_the_same_pass_as_windows(spark):
     by_arrays, n2 = Mdl.candidate_losses(arrays, model)
     assert n1 == n2 == windows.count()
     assert np.allclose(by_windows, by_arrays)
-    latest, n3 = Mdl.candidate_losses(arrays, model, last_only=True)
+    latest, n3 = Mdl.candidate_losses(arrays, model, part=slice(-1, None))
     assert n3 == 5
 
 

@@ -1,7 +1,7 @@
 """Text quality by compression bands.
 
-Prose of a given length compresses to a narrow range of sizes.  Text below
-its band repeats itself (loops, templates, tables); text above it looks random
+Prose of a given length compresses to a limited range of sizes.  Text below
+its band repeats itself (loops, filled-in templates); text above it looks random
 (encoded data, noise).  The whole document is held against limits for its
 length, and fixed chunks against limits of their own, which finds long
 documents that are only partly bad.
@@ -26,7 +26,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class Band(NamedTuple):
-    """Texts of under ``below`` bytes must compress to between ``least`` and ``most`` of their size."""
+    """Texts of under ``below`` bytes must compress to between ``least`` and ``most`` of their size.
+
+    ``least`` holds for one byte per character.  Wider characters carry less
+    per byte, so it is divided by the square root of the bytes per character.
+    """
 
     below: float
     least: float
@@ -34,20 +38,23 @@ class Band(NamedTuple):
 
 
 #: Ratios of zstandard level 3.  Short texts hardly compress, long ones do.
+#: ``least`` is about what one sentence frame, written again and again with
+#: every sixth to eighth word changed, compresses to.  Ordinary manuals and
+#: licences reuse their terms too, but stay well above it.
 WHOLE_TEXT = (
-    Band(128, 0.58, 1.15),
-    Band(256, 0.50, 0.98),
-    Band(512, 0.47, 0.90),
-    Band(1024, 0.45, 0.85),
-    Band(2048, 0.43, 0.80),
-    Band(4096, 0.41, 0.75),
-    Band(8192, 0.395, 0.75),
-    Band(16384, 0.375, 0.75),
-    Band(65536, 0.35, 0.75),
-    Band(float("inf"), 0.32, 0.75),
+    Band(128, 0.45, 1.15),
+    Band(256, 0.40, 0.98),
+    Band(512, 0.35, 0.90),
+    Band(1024, 0.30, 0.85),
+    Band(2048, 0.26, 0.80),
+    Band(4096, 0.23, 0.75),
+    Band(8192, 0.20, 0.75),
+    Band(16384, 0.18, 0.75),
+    Band(65536, 0.17, 0.75),
+    Band(float("inf"), 0.15, 0.75),
 )
 CHUNK_BYTES = 2048
-CHUNK = Band(float("inf"), 0.42, 0.80)
+CHUNK = Band(float("inf"), 0.25, 0.80)
 #: Share of a text's full chunks that may lie outside their band.
 MOST_BAD_CHUNKS = 0.25
 LEVEL = 3
@@ -58,6 +65,8 @@ MOST_REPEAT_PERCENT = 30
 WINDOW = 8
 SYMBOLS = b"#*$%&|<>"
 BLANKS = b" \t\n\x0b\f\r"
+#: Bytes that go on with a UTF-8 character; all others start one.
+INNER_BYTES = bytes(range(0x80, 0xC0))
 
 MEASURES = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
@@ -84,9 +93,10 @@ def repeated_words(words: Sequence[bytes], window: int = WINDOW) -> int:
     return int(np.count_nonzero(np.cumsum(inside)))
 
 
-def fits(size: int, ratio: float, bands: Sequence[Band]) -> bool:
-    band = next(b for b in bands if size < b.below)
-    return band.least <= ratio <= band.most
+def fits(text: bytes, ratio: float, bands: Sequence[Band]) -> bool:
+    band = next(b for b in bands if len(text) < b.below)
+    width = len(text) / max(1, len(text.translate(None, INNER_BYTES)))
+    return band.least <= ratio * max(1.0, width) ** 0.5 and ratio <= band.most
 
 
 def measures(
@@ -113,10 +123,10 @@ def measures(
             repeats = repeated_words(words)
             failed = len(words) < LEAST_WORDS or 100 * repeats > MOST_REPEAT_PERCENT * len(words)
             ratio = packed(text) if text else 1.0
-            full = range(0, len(text) - chunk_bytes + 1, chunk_bytes)
-            bad = sum(not fits(0, packed(text[k : k + chunk_bytes]), [chunk]) for k in full)
+            full = [text[k : k + chunk_bytes] for k in range(0, len(text) - chunk_bytes + 1, chunk_bytes)]
+            bad = sum(not fits(part, packed(part), [chunk]) for part in full)
             bad_chunks = bad / max(1, len(full))
-            good = not failed and fits(len(text), ratio, whole) and bad_chunks <= most_bad_chunks
+            good = not failed and fits(text, ratio, whole) and bad_chunks <= most_bad_chunks
             rows.append(
                 (
                     len(words),

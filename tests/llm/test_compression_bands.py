@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from pydoc_data.topics import topics
 
 from pyspark.sql import functions as F
 
@@ -12,6 +13,9 @@ R = random.Random(3)
 SYLLABLES = ["ta", "re", "mi", "con", "sel", "or", "an", "de", "lu", "vi", "ser", "po", "gra", "no", "el", "im"]
 WORDS = ["".join(R.choice(SYLLABLES) for _ in range(R.randint(1, 4))) for _ in range(3000)]
 
+#: Long pages of Python's own manual.
+MANUALS = ["compound", "execmodel", "naming", "try"]
+
 
 def prose(n):
     return " ".join(R.choice(WORDS) for _ in range(n))
@@ -45,3 +49,18 @@ def test_measures_and_verdicts(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 2, 3, 4, 17]
     assert keep_good(docs.limit(0)).collect() == []
+
+
+def test_manuals_pass_in_any_script_and_templates_fail(spark):
+    latin = "abcdefghijklmnopqrstuvwxyz"
+    cyrillic = str.maketrans(latin + latin.upper(), "абцдефгхийклмнопярстувшьызАБЦДЕФГХИЙКЛМНОПЯРСТУВШЬЫЗ")
+    manuals = [topics[name] for name in MANUALS]
+    # Made up for the test: one sentence frame, filled in anew each time.
+    frame = "your order {} leaves our store today and van {} will bring it to your door {} at noon"
+    filled = "\n".join(frame.format(*R.sample(range(10**5), 3)) for _ in range(200))
+    rows = [(True, t) for t in manuals] + [(True, t.translate(cyrillic)) for t in manuals]
+    rows += [(False, filled), (False, filled.translate(cyrillic))]
+    docs = spark.createDataFrame(rows, "good boolean, text string")
+    for r in docs.select("good", measures(F.col("text")).alias("m")).collect():
+        assert not r.m.base_failed
+        assert r.m.kept == r.good, r.m

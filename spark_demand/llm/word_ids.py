@@ -27,6 +27,10 @@ MAX_WORDS = 700_000
 MAX_WORD_BYTES = 64
 #: May open a special token, whose letters must keep their case.
 _SPECIAL = re.compile(rb"<\|")
+#: Capitals that a combining mark may follow; these all lie from U+0300 on.
+#: The tokenizer composes letters before it lower-cases them, and some marks
+#: compose with one case only.
+_MARKED = re.compile(rb"[A-Z](?=[\xcc-\xf4])")
 #: Signs that never join the letter or digit before them.
 _ENDING = b".,"
 
@@ -158,5 +162,14 @@ end_id_word = b" "
 
 
 def split_words(text: bytes) -> list[bytes]:
-    """Words between ASCII white space, A-Z lower-cased unless special tokens may occur."""
-    return (text if _SPECIAL.search(text) else text.lower()).split()
+    """Words between ASCII white space, A-Z lower-cased where that leaves the ids as they are."""
+    if _SPECIAL.search(text):
+        return text.split()
+    lower = text.lower()
+    marked = [] if text.isascii() else [m.start() for m in _MARKED.finditer(text)]
+    if marked:
+        mixed = bytearray(lower)
+        for at in marked:
+            mixed[at] = text[at]
+        lower = bytes(mixed)
+    return lower.split()

@@ -17,7 +17,8 @@ def test_binary_lengths():
 
 
 def test_round_trip_with_odd_rows(spark):
-    rows = [(1, "One two, three.", 1), (2, None, 1), (3, "", 1), (4, "word " * 9000, 1), (5, "One two, three.", 2), (None, "a b", 3)]
+    rows = [(1, "One two, three.", 1), (2, None, 1), (3, "", 1), (4, "word " * 9000, 1), (5, "One two, three.", 2), (None, "a b", 3),
+            (6, "al-H\u0331asan T\u0308 W\u030a Y\u030a J\u030cX, I\u0331\u0307", 1)]
     pieces = pack_documents(spark.createDataFrame(rows, "doc_id bigint, text string, length int"), 1024).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     parts = defaultdict(list)

@@ -34,7 +34,8 @@ def test_matrix_answers_like_the_sequence(size):
 
 def test_round_trip_with_odd_rows(spark, scratch_dir):
     rows = [(5, "It's ten o'clock, don't SHOUT. é É", "x"), (None, "no id", None), (2, None, "x"), (3, "", ""),
-            (3, "repeated id", ""), (9, "long " * 30000, "x"), (1, "日本語。 <|endoftext|> <|ENDOFTEXT|>\t²x", "x")]
+            (3, "repeated id", ""), (9, "long " * 30000, "x"), (1, "日本語。 <|endoftext|> <|ENDOFTEXT|>\t²x", "x"),
+            (10, "al-H\u0331asan T\u0308 W\u030a Y\u030a J\u030cX, I\u0331\u0307", "x")]
     shards = write_shards(spark.createDataFrame(rows, SCHEMA), f"{scratch_dir}/a", shard_bytes=40_000)
     assert shards.count() > 1
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
@@ -49,7 +50,7 @@ def test_round_trip_with_odd_rows(spark, scratch_dir):
     assert got == want
     found = document_checksums(shards).orderBy("start").collect()
     assert [r.start for r in found] == np.cumsum([0, *(r.n_tokens for r in found)]).tolist()[:-1]
-    assert [r.doc_id for r in found] == [None, 1, 2, 3, 3, 5, 9]
+    assert [r.doc_id for r in found] == [None, 1, 2, 3, 3, 5, 9, 10]
     token = tokenizer.encode("long", add_special_tokens=False).ids[0]
     at = find_token(shards, token).collect()
     assert {r.doc_id for r in at} == {9} and sorted(r.position for r in at) == list(range(30000))

@@ -284,14 +284,18 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     spark = docs.sparkSession
     shared_root(spark)
     folder = run_folder(spark, "shingle-sets")
-    shingle_sets(docs, words, percent).write.parquet(folder)
+    # Written with the rows, so every later read finds the same numbers.
+    numbered = shingle_sets(docs, words, percent).withColumn("row", F.monotonically_increasing_id())
+    numbered.write.parquet(folder)
     sets = spark.read.parquet(folder)
     name = ["set_a", "set_b", "n"]
-    classes = sets.filter("n > 0").groupBy(*name).agg(F.min("doc_id").alias("rep"))
-    chosen = classes.filter("rep is not null").select("rep")
-    kept = sets.filter("shared is not null").join(chosen, F.col("doc_id") == F.col("rep")).select("rep", "n", "prefix", "shared")
-    groups = class_links(kept.dropDuplicates(["rep"]), percent)
-    placed = classes.join(groups, F.col("rep") == F.col("node"), "left").select(*name, F.coalesce("component", "rep").alias("component_id"))
+    classes = sets.filter("n > 0").groupBy(*name).agg(F.min("row").alias("rep"), F.min("doc_id").alias("least"))
+    kept = sets.filter("shared is not null").join(classes.select("rep"), F.col("row") == F.col("rep"))
+    groups = class_links(kept.select("rep", "n", "prefix", "shared"), percent)
+    linked = groups.join(classes.select("rep", "least"), F.col("node") == F.col("rep"))
+    lowest = linked.groupBy("component").agg(F.min("least").alias("lowest"))
+    named = groups.join(lowest, "component").select("node", "lowest")
+    placed = classes.join(named, F.col("rep") == F.col("node"), "left").select(*name, F.coalesce("lowest", "least").alias("component_id"))
     return sets.join(placed, name, "left").select(
         "doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )

@@ -66,6 +66,19 @@ def test_matches_all_pairs(spark, words, percent):
     assert sorted(map(tuple, got)) == expected(rows, words, percent)
 
 
+def test_shared_and_missing_ids(spark):
+    a, b, stream = say(100), say(100), say(110)
+    rows = [
+        (5, a, 2), (2, edited(a, 1), 2), (5, b, 5), (9, edited(b, 1), 5), (None, edited(b, 1), 5),
+        # The text without an id links two that are too far apart.
+        (20, stream[:100], 20), (None, stream[5:105], 20), (21, stream[10:], 20), (None, say(50), None),
+    ]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t, _ in rows], "doc_id bigint, text string")
+    got = near_duplicate_groups(docs, 4, 85).collect()
+    key = lambda pair: tuple(-1 if v is None else v for v in pair)
+    assert sorted((key((r.doc_id, r.component_id)) for r in got)) == sorted(key((i, c)) for i, _, c in rows)
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
 

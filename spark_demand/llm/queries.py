@@ -70,9 +70,8 @@ URL_RULES = [
 
 
 def place_on_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Slot and shard of every document, from a permutation-filled lookup table."""
-    docs = table(spark, folder, "documents").select("doc_id", "source", "n_chars")
-    return shard_table.place(docs, PLACEMENT_SHARDS)
+    """Every document, text included, with its slot and shard from a permutation-filled lookup table."""
+    return shard_table.place(table(spark, folder, "documents"), PLACEMENT_SHARDS)
 
 
 def drop_shared_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from spark_demand.llm.queries import place_on_shards
 from spark_demand.llm.shard_table import fill_slots, place
 
 NAMES = [f"s{k}" for k in range(10)]
@@ -34,3 +35,11 @@ def test_placement(spark):
     assert len({(r.doc_id, r.shard) for r in placed if r.doc_id is not None}) == 4000
     assert len({r.shard for r in placed if r.doc_id is None}) == 10
     assert place(docs.limit(0), NAMES, slots=10_007).collect() == []
+
+
+def test_whole_documents_are_placed(spark, scratch_dir):
+    docs = spark.createDataFrame([(1, "a text", "web"), (2, None, "web")], "doc_id bigint, text string, source string")
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    placed = place_on_shards(spark, scratch_dir)
+    assert placed.columns == [*docs.columns, "slot", "shard"]
+    assert sorted(placed.select(docs.columns).collect()) == sorted(docs.collect())

@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 from spark_demand.llm import (
     benchmark_scan,
+    best_fit_packing,
     binary_packing,
     compression_bands,
+    filter_audit,
     jaccard_groups,
     license_index,
     line_dedup,
     link_trust,
+    phrase_mining,
     segment_language,
     shard_table,
     wavelet_shards,
@@ -132,3 +135,21 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose sets of 4-word shingles overlap by at least 85 per cent."""
     return jaccard_groups.near_duplicate_groups(table(spark, folder, "documents"), words=4, percent=85)
+
+
+def mine_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words of each language."""
+    return phrase_mining.collocations(table(spark, folder, "documents"))
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, at each step of each of their 120 orders."""
+    return filter_audit.audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))
+
+
+def pack_by_best_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place in sequences of 2048 tokens, with the checksum of each piece."""
+    pieces = best_fit_packing.pack_documents(table(spark, folder, "documents"))
+    return pieces.select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset"
+    )

@@ -2,20 +2,25 @@
 
 The tokenizer used here drops white space and never joins characters across
 it, so a text's ids are the ids of its words in a row.  Natural text repeats
-its words, so a worker asks the library once per distinct word and looks the
-rest up, which is several times faster than encoding whole texts.
+its words, so Arrow numbers the words of a piece of text, a worker asks the
+library once per distinct word, and the rest is looked up.  This is several
+times faster than encoding whole texts.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import sys
 import unicodedata
 from collections.abc import Sequence
+from itertools import chain
 from types import ModuleType
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -25,14 +30,16 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 MAX_WORDS = 700_000
 #: Longer words are encoded each time and not remembered.
 MAX_WORD_BYTES = 64
+#: Words that one call of the library encodes.
+CALL_WORDS = 1000
 #: May open a special token, whose letters must keep their case.
-_SPECIAL = re.compile(rb"<\|")
+_SPECIAL = b"<|"
 #: Capitals that a combining mark may follow; these all lie from U+0300 on.
 #: The tokenizer composes letters before it lower-cases them, and some marks
 #: compose with one case only.
 _MARKED = re.compile(rb"[A-Z](?=[\xcc-\xf4])")
-#: Signs that never join the letter or digit before them.
-_ENDING = b".,"
+#: A sign right after an ASCII letter or digit.  The tokenizer always cuts there.
+_SIGN = re.compile(rb"[!-/:-@\[-`{-~](?<=[a-z0-9].)")
 
 
 def tokenizer_json(path: str | None = None) -> str:
@@ -67,21 +74,26 @@ class WordEncoder:
     """Encodes texts through a word table that fills as words turn up."""
 
     def __init__(self, tokenizer: str):
-        from tokenizers import Tokenizer, pre_tokenizers
+        from tokenizers import Tokenizer, models, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.full = Tokenizer.from_str(tokenizer)
         # Lower-case letters in composed form pass normalising and splitting
-        # unchanged, so these words can skip both and share calls.
-        self.plain = Tokenizer.from_str(tokenizer)
-        self.plain.normalizer = None
-        self.plain.pre_tokenizer = pre_tokenizers.Sequence(
-            [
-                pre_tokenizers.WhitespaceSplit(),
-                pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
-            ]
+        # unchanged, so these words can skip both and share calls.  The words
+        # of a call are distinct, so a cache would only cost time.
+        model = json.loads(tokenizer)["model"]
+        spaces = pre_tokenizers.WhitespaceSplit()
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.letters = Tokenizer(
+            models.BPE(
+                vocab=model["vocab"],
+                merges=[tuple(pair) for pair in model["merges"]],
+                end_of_word_suffix=model["end_of_word_suffix"],
+                cache_capacity=0,
+            )
         )
-        vocabulary = self.plain.get_vocab()
+        self.splitters = {"ascii": spaces, "wide": pre_tokenizers.Sequence([spaces, as_bytes])}
+        vocabulary = self.full.get_vocab()
         self.closes_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.reset()
@@ -91,45 +103,44 @@ class WordEncoder:
         self.ids = np.empty(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
-    def _encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-        """Ids of the words in a row, their run ends from 0, and the words in that order."""
-        plain, other = [], []
-        for word in words:
-            w = word.decode()
-            simple = w.isalpha() and w == w.lower() and (
-                w.isascii() or unicodedata.is_normalized("NFC", w)
-            )
-            (plain if simple else other).append(w)
-        calls = [" ".join(plain[i : i + 100]) for i in range(0, len(plain), 100)]
+    def _encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the words in a row, and their run ends from 0."""
+        kinds: dict[str, list[int]] = {"ascii": [], "wide": [], "other": []}
+        for k, word in enumerate(words):
+            kinds["ascii" if word.isalpha() and word.islower() else "wide" if is_plain(word) else "other"].append(k)
         flat: list[int] = []
-        for encoding in self.plain.encode_batch_fast(calls, add_special_tokens=False):
-            flat += encoding.ids
-        ends = np.flatnonzero(self.closes_word[np.array(flat, np.int64)]) + 1 if flat else []
-        lengths = []
-        for encoding in self.full.encode_batch_fast(other, add_special_tokens=False):
-            flat += (ids := encoding.ids)
-            lengths.append(len(ids))
-        ends = np.concatenate([[0], ends, np.cumsum(lengths) + (ends[-1] if len(ends) else 0)])
-        return np.array(flat, np.uint32), ends.astype(np.int64), [w.encode() for w in plain + other]
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Add words to the table; a closing comma or full stop is encoded apart."""
-        cut = [len(w) > 1 and w[-1] in _ENDING and w[-2:-1].isalnum() for w in words]
-        stems = [w[:-1] if c else w for w, c in zip(words, cut, strict=True)]
-        ids, ends, order = self._encode(list({*stems, b".", b","}))
-        at = {w: i for i, w in enumerate(order)}
-        parts = np.full((len(words), 2), -1, np.int64)
-        parts[:, 0] = [at[s] for s in stems]
-        parts[cut, 1] = [at[w[-1:]] for w, c in zip(words, cut, strict=True) if c]
-        flat, lengths = take_runs(ids, ends, parts[parts >= 0])
-        whole = np.zeros(parts.shape, np.int64)
-        whole[parts >= 0] = lengths
-        self._add(words, flat, whole.sum(1))
-
-    def _add(self, words: list[bytes], ids: np.ndarray, lengths: np.ndarray) -> None:
-        self.codes.update(zip(words, range(len(self.codes), len(self.codes) + len(words)), strict=True))
+        lengths: list[Sequence[int]] = []
+        for kind, splitter in self.splitters.items():
+            own = [words[k] for k in kinds[kind]]
+            calls = [b" ".join(own[i : i + CALL_WORDS]).decode() for i in range(0, len(own), CALL_WORDS)]
+            self.letters.pre_tokenizer = splitter
+            for encoding in self.letters.encode_batch_fast(calls, add_special_tokens=False):
+                flat += (ids := encoding.ids)
+                lengths.append(np.diff(np.flatnonzero(self.closes_word[ids]), prepend=-1))
+        others = [words[k].decode() for k in kinds["other"]]
+        found = [e.ids for e in self.full.encode_batch_fast(others, add_special_tokens=False)]
+        flat += chain.from_iterable(found)
+        lengths.append([len(ids) for ids in found])
+        ends = np.concatenate([[0], *lengths]).astype(np.int64).cumsum()
+        place = np.empty(len(words), np.int64)
+        place[[k for own in kinds.values() for k in own]] = np.arange(len(words))
+        ids, sizes = take_runs(np.array(flat, np.uint32), ends, place)
+        return ids, np.concatenate([[0], np.cumsum(sizes)])
+
+    def _look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of distinct words in a row, and each word's id count; new words are learnt."""
+        codes = np.array([self.codes.get(w, -1) for w in words], np.int64)
+        new = np.flatnonzero(codes < 0)
+        fresh = [words[k] for k in new]
+        ids, ends = self._encode(fresh)
+        codes[new] = len(self.ends) - 1 + np.arange(len(new))
+        found = take_runs(np.concatenate([self.ids, ids]), np.concatenate([self.ends, ends[1:] + len(self.ids)]), codes)
+        kept = [k for k, w in enumerate(fresh) if len(w) <= MAX_WORD_BYTES]
+        ids, lengths = take_runs(ids, ends, np.array(kept, np.int64))
+        self.codes.update(zip([fresh[k] for k in kept], range(len(self.codes), len(self.codes) + len(kept)), strict=True))
         self.ends = np.concatenate([self.ends, np.cumsum(lengths) + len(self.ids)])
-        self.ids = np.concatenate([self.ids, ids.astype(np.uint32)])
+        self.ids = np.concatenate([self.ids, ids])
+        return found
 
     def encode(self, texts: Sequence[bytes | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each closed by ``end_id``, and each text's id count.
@@ -138,33 +149,44 @@ class WordEncoder:
         """
         if len(self.codes) > MAX_WORDS:
             self.reset()
-        if end_id_word not in self.codes:
-            self._add([end_id_word], np.array([0]), np.array([1]))
-        words: list[bytes] = []
-        counts = np.empty(len(texts), np.int64)
-        for i, text in enumerate(texts):
-            own = split_words(text or b"")
-            own.append(end_id_word)
-            counts[i] = len(own)
-            words += own
-        fresh = set(words).difference(self.codes)
-        if fresh:
-            self._learn(list(fresh))
-        codes = np.fromiter(map(self.codes.__getitem__, words), np.int64, len(words))
-        ids, lengths = take_runs(self.ids, self.ends, codes)
-        closed = np.cumsum(lengths)[np.cumsum(counts) - 1]
-        ids[closed - 1] = end_id
-        return ids, np.diff(closed, prepend=0)
-
-
-#: Stands for the end of a text; holds a space, so no word equals it.
-end_id_word = b" "
-
-
-def split_words(text: bytes) -> list[bytes]:
-    """Words between ASCII white space, A-Z lower-cased where that leaves the ids as they are."""
-    if _SPECIAL.search(text):
-        return text.split()
+        lowered = pa.array([lower_case(t or b"") for t in texts], pa.large_binary())
+        words = pc.ascii_split_whitespace(lowered.cast(pa.large_string()))
+        numbered = words.flatten().dictionary_encode()
+        # A distinct word is a run of parts, cut where a sign follows a letter.
+        distinct = pa.array(cut_signs(in_lines(numbered.dictionary)), pa.large_binary())
+        parts = pc.split_pattern(distinct.cast(pa.large_string()), " ")
+        own = parts.flatten().dictionary_encode()
+        ids, lengths = self._look_up(in_lines(own.dictionary).split(b"\n") if len(own) else [])
+        ids, lengths = take_runs(ids, np.concatenate([[0], np.cumsum(lengths)]), own.indices.to_numpy())
+        ends = np.concatenate([[0], np.cumsum(lengths)])[parts.offsets.to_numpy()]
+        ids, lengths = take_runs(ids, ends, numbered.indices.to_numpy())
+        ends = np.concatenate([[0], np.cumsum(lengths)])[words.offsets.to_numpy()]
+        return np.insert(ids, ends[1:], end_id), np.diff(ends) + 1
+
+
+def in_lines(words: pa.Array) -> bytes:
+    """The words, which hold no white space, one per line.  Much faster than a Python list of them."""
+    whole = pa.LargeListArray.from_arrays([0, len(words)], words)
+    return pc.binary_join(whole, pa.scalar("\n", pa.large_string()))[0].as_buffer().to_pybytes()
+
+
+def is_plain(word: bytes) -> bool:
+    """Whether normalising and splitting leave the word as it is."""
+    text = word.decode()
+    return text.isalpha() and text == text.lower() and unicodedata.is_normalized("NFC", text)
+
+
+def cut_signs(lines: bytes) -> list[bytes]:
+    """The words of the lines with a space before each sign that follows an ASCII letter or digit."""
+    if _SPECIAL in lines:
+        return [w if _SPECIAL in w else _SIGN.sub(rb" \g<0>", w) for w in lines.split(b"\n")]
+    return _SIGN.sub(rb" \g<0>", lines).split(b"\n")
+
+
+def lower_case(text: bytes) -> bytes:
+    """The text with A-Z lower-cased where that leaves the ids as they are."""
+    if _SPECIAL in text:
+        return text
     lower = text.lower()
     marked = [] if text.isascii() else [m.start() for m in _MARKED.finditer(text)]
     if marked:
@@ -172,4 +194,4 @@ def split_words(text: bytes) -> list[bytes]:
         for at in marked:
             mixed[at] = text[at]
         lower = bytes(mixed)
-    return lower.split()
+    return lower

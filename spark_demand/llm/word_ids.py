@@ -23,6 +23,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
+from spark_demand.llm.arrow_rows import in_lines
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -164,12 +166,6 @@ class WordEncoder:
         return np.insert(ids, ends[1:], end_id), np.diff(ends) + 1
 
 
-def in_lines(words: pa.Array) -> bytes:
-    """The words, which hold no white space, one per line.  Much faster than a Python list of them."""
-    whole = pa.LargeListArray.from_arrays([0, len(words)], words)
-    return pc.binary_join(whole, pa.scalar("\n", pa.large_string()))[0].as_buffer().to_pybytes()
-
-
 def is_plain(word: bytes) -> bool:
     """Whether normalising and splitting leave the word as it is."""
     text = word.decode()

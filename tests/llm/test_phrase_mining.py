@@ -4,6 +4,9 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+
+from spark_demand.llm.arrow_rows import whole_groups
 from spark_demand.llm.phrase_mining import collocations
 
 SCHEMA = "text string, lang string, n bigint, phrase int"
@@ -55,3 +58,15 @@ def test_empty_table_and_frequent_words(spark):
     # The products behind the score exceed 64 bits.
     often = spark.range(3_000_000).selectExpr("'a b' text", "'en' lang")
     assert [tuple(r) for r in collocations(often).collect()] == [("en", 1, "a b", 3_000_000, 3_000_000, 3_000_000, 6_000_000, 1_000_000)]
+
+
+def test_rows_of_a_key_stay_together():
+    draw = random.Random(2)
+    keys = sorted(draw.choice("abcdefgh") * draw.choice([1, 2]) for _ in range(400))
+    rows = pa.table({"key": keys, "row": range(400)})
+    for size in (1, 7, 400):
+        tables = list(whole_groups(iter(rows.to_batches(max_chunksize=size)), ["key"], 300))
+        assert pa.concat_tables(tables) == rows
+        held = [set(t["key"].to_pylist()) for t in tables]
+        assert sum(map(len, held)) == len(set(keys))
+    assert list(whole_groups(iter([]), ["key"])) == []

@@ -83,7 +83,8 @@ def ingest_workbooks(spark: SparkSession, files: DataFrame, state: str) -> DataF
     """
     manifest = CommitLog(spark, f"{state}/manifest", MANIFEST_SCHEMA)
     attempt = new_attempt()
-    hashed = files.select("path", "modification_time", "content", F.sha2("content", 256).alias("file_sha"))
+    # Copies are ranked by hash and path alone; the files' bytes are not moved.
+    hashed = files.select("path", "modification_time", F.sha2("content", 256).alias("file_sha"))
     first = F.row_number().over(Window.partitionBy("file_sha").orderBy("modification_time", "path"))
     done = manifest.read().select("file_sha", "path").distinct()
     known = done.select("file_sha").distinct().withColumn("_known", F.lit(True))
@@ -98,22 +99,19 @@ def ingest_workbooks(spark: SparkSession, files: DataFrame, state: str) -> DataF
     listed = spark.read.parquet(f"{staging}/files")
     if listed.limit(1).count() == 0:
         return sales_log(spark, state)
-    originals = pending.where(F.col("_copy") == 1)
+    originals = listed.where(F.col("_copy") == 1).select("path", "file_sha")
     copies = listed.where(F.col("_copy") > 1).select(
         "path", "modification_time", F.lit("skipped_copy").alias("status"), "file_sha"
     )
 
-    WB.workbook_cells(originals.select("path", "content")).write.parquet(f"{staging}/cells")
+    WB.workbook_cells(files.join(originals, "path", "left_semi")).write.parquet(f"{staging}/cells")
     cells = spark.read.schema(WB.CELLS_SCHEMA).parquet(f"{staging}/cells")
-    keyed = cells.join(listed.where(F.col("_copy") == 1).select("path", "file_sha"), "path")
+    keyed = cells.join(originals, "path")
 
     tag = F.lit(attempt).alias("attempt")
     bad_files = keyed.where(~F.col("header_ok")).select("path", F.col("error").alias("reason"), "file_sha")
     bad_files.select("*", tag).write.parquet(f"{state}/quarantine_files/{attempt}")
-    typed = WB.sales_rows(keyed.where(F.col("header_ok"))).join(
-        keyed.select("path", "row_number", "file_sha"), ["path", "row_number"]
-    )
-    tagged = typed.withColumn("reason", row_reason())
+    tagged = WB.sales_rows(keyed, "file_sha").withColumn("reason", row_reason())
     tagged.where(F.col("reason").isNotNull()).select(
         "path", "row_number", "ts_text", "reason", "file_sha", tag
     ).write.parquet(f"{state}/quarantine_rows/{attempt}")

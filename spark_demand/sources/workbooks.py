@@ -61,7 +61,9 @@ def _column_of(ref: str) -> int:
 
 
 def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{_NS}t"))
+    """A string's own text: plain or in formatted runs, without phonetic hints."""
+    runs = [node, *node.findall(f"{_NS}r")]
+    return "".join(t.text or "" for run in runs for t in run.findall(f"{_NS}t"))
 
 
 def _first_sheet(z: zipfile.ZipFile) -> tuple[str, bool]:
@@ -81,7 +83,7 @@ def _first_sheet(z: zipfile.ZipFile) -> tuple[str, bool]:
 
 
 def _cell_value(cell, shared: list[str]) -> tuple[str | None, str | None]:
-    """``(kind, text)``: kind ``"s"`` for text, ``"n"`` for a number, or empty."""
+    """``(kind, text)``: kind ``"s"`` for text, ``"n"`` for a number, ``"b"`` for true or false, or empty."""
     kind = cell.get("t", "n")
     if kind == "inlineStr":
         node = cell.find(f"{_NS}is")
@@ -93,8 +95,8 @@ def _cell_value(cell, shared: list[str]) -> tuple[str | None, str | None]:
         return "s", shared[int(v.text)]
     if kind in ("str", "e"):
         return "s", v.text
-    # Numbers, booleans and dates stored as serials.
-    return "n", v.text
+    # The rest are numbers, dates as serials among them.
+    return ("b" if kind == "b" else "n"), v.text
 
 
 def decode_workbook(path: str, content: bytes) -> list[tuple]:
@@ -136,7 +138,9 @@ def decode_workbook(path: str, content: bytes) -> list[tuple]:
                 if not header_seen or not cells:
                     continue
                 ts_kind, ts_raw = cells.get(time_col, (None, None))
-                item = cells.get(item_col, (None, None))[1]
+                item_kind, item = cells.get(item_col, (None, None))
+                if item_kind == "b":  # true or false is no name
+                    item = None
                 out.append((path, True, date1904, number, ts_kind, ts_raw, item, None))
         if not header_seen:
             return [(path, False, date1904, None, None, None, None, "header")]
@@ -184,8 +188,8 @@ def cell_timestamp(kind: Column, raw: Column, date1904: Column) -> Column:
     return F.when(kind == "n", numeric).when(kind == "s", textual)
 
 
-def sales_rows(cells: DataFrame) -> DataFrame:
-    """Typed sheet rows: ``path, row_number, ts_text, ts, item``."""
+def sales_rows(cells: DataFrame, *keep: str) -> DataFrame:
+    """Typed sheet rows: ``path, row_number, ts_text, ts, item`` and the columns ``keep``."""
     rows = cells.where(F.col("header_ok"))
     return rows.select(
         "path",
@@ -193,4 +197,5 @@ def sales_rows(cells: DataFrame) -> DataFrame:
         F.when(F.col("ts_kind") == "s", F.col("ts_raw")).alias("ts_text"),
         cell_timestamp(F.col("ts_kind"), F.col("ts_raw"), F.col("date1904")).alias("ts"),
         "item",
+        *keep,
     )

@@ -92,6 +92,8 @@ def _workbook(rows: list[list], date1904: bool = False, header=("timestamp", "me
             return f'<c r="{ref}" t="inlineStr"><is><t>{value}</t></is></c>'
         if kind == "n":
             return f'<c r="{ref}"><v>{value}</v></c>'
+        if kind == "b":
+            return f'<c r="{ref}" t="b"><v>{value}</v></c>'
         return f'<c r="{ref}"/>'
 
     xml_rows = ['<row r="1">' + cell("A1", "s", header[0]) + cell("B1", "s", header[1]) + "</row>"]
@@ -223,3 +225,25 @@ def test_damaged_workbooks_and_later_copies(spark, scratch_dir):
     assert {r.path: r.status for r in manifest.collect()} == {
         "/a.xlsx": "skipped_copy", "/b.xlsx": "loaded", "/c.xlsx": "quarantined",
     }
+
+
+def test_phonetic_hints_and_true_or_false_cells():
+    # Made-up cells: a name with its reading, one in formatted runs with theirs.
+    tea = '茶</t><rPh sb="0" eb="1"><t>チャ</t></rPh><phoneticPr fontId="1"/><t>'
+    runs = "<r><t>green </t></r><r><t>tea</t></r><rPh sb='0' eb='1'><t>x</t></rPh>"
+    content = _workbook(
+        [
+            [("n", 45352.5), ("s", tea)],
+            [("n", 45352.5), ("inline", f"</t>{runs}<t>")],
+            [("b", 1), ("s", "bun")],
+            [("n", 45352.5), ("b", 0)],
+        ]
+    )
+    rows = [(kind, item) for *_, kind, _, item, _ in WB.decode_workbook("a.xlsx", content)]
+    assert rows == [("n", "茶"), ("n", "green tea"), ("b", "bun"), ("n", None)]
+
+
+def test_true_is_no_sale_time(spark):
+    files = [("a.xlsx", _workbook([[("b", 1), ("s", "bun")], [("n", 45352.5), ("s", "bun")]]))]
+    rows = WB.sales_rows(WB.workbook_cells(spark.createDataFrame(files, "path string, content binary"))).collect()
+    assert [(r.row_number, r.ts_text, r.ts) for r in rows] == [(2, None, None), (3, None, dt.datetime(2024, 3, 1, 12))]

@@ -142,13 +142,15 @@ def start_stream(
     state: str,
     file_pattern: str = "*.parquet",
     files_per_batch: int | None = None,
+    kind: type[DailyDemandStream] = DailyDemandStream,
 ):
     """Start the streaming count over the Parquet files of ``folder``.
 
-    ``file_pattern`` selects the log's files within the folder.  Returns
+    ``file_pattern`` selects the log's files within the folder; ``kind`` is
+    what processes the batches.  Returns
     ``(query, stream)``; the query's checkpoint lives under ``state``.
     """
-    stream = DailyDemandStream(state)
+    stream = kind(state)
     reader = spark.readStream.schema(POS_SALES_SCHEMA).option("pathGlobFilter", file_pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -162,17 +164,23 @@ def start_stream(
     return query, stream
 
 
-def streaming_daily_demand(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the whole sales log through the count, then return the totals."""
+def stream_whole_log(spark: SparkSession, root: str, kind: type[DailyDemandStream]) -> DailyDemandStream:
+    """Stream the whole sales log of the folder ``root`` through ``kind``; returns it when all is read."""
     from spark_demand.workspace import is_folder, run_folder
 
-    state = run_folder(spark, "streaming_daily_demand")
+    state = run_folder(spark, kind.__name__)
     table = f"{root}/pos_sales.parquet"
     # A table of part files is streamed from its own folder, a single file from the one around it.
     folder, pattern = (table, "*.parquet") if is_folder(spark, table) else (root, "pos_sales.parquet")
-    query, stream = start_stream(spark, folder, state, file_pattern=pattern)
+    query, stream = start_stream(spark, folder, state, file_pattern=pattern, kind=kind)
     query.awaitTermination()
-    return stream.totals(spark).where((F.col("quantity") > 0) | (F.col("late") > 0))
+    return stream
+
+
+def streaming_daily_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the whole sales log through the count, then return the totals."""
+    totals = stream_whole_log(spark, root, DailyDemandStream).totals(spark)
+    return totals.where((F.col("quantity") > 0) | (F.col("late") > 0))
 
 
 STREAMING_DAILY_DEMAND_SQL = """

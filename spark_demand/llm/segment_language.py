@@ -34,8 +34,9 @@ ROUNDS = 5
 SMOOTHING = 0.05
 #: Probability of a character that no piece covers, the same in all languages.
 UNKNOWN = 1e-7
-#: Runs of letters are scored in parts of this length, which bounds the work on scripts without spaces.
-LONGEST_WORD = 96
+#: Runs of letters are scored in parts of this length.  This bounds the work on scripts without spaces, and
+#: keeps the probability of letters that no piece covers far above the smallest number a double holds.
+LONGEST_WORD = 40
 #: Factor per character that keeps the products within floating-point range.
 SCALE = 16.0
 #: Words whose scores a task keeps before it starts afresh; bounds its memory.

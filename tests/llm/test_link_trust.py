@@ -2,7 +2,9 @@
 
 import re
 
-from spark_demand.llm.link_trust import UrlRule, judge_pages
+import pytest
+
+from spark_demand.llm.link_trust import DAMPING, STEPS, UrlRule, judge_pages
 
 RULES = [UrlRule("org", "/", "allow"), UrlRule("example.org", "/es/", "block"), UrlRule("bad.com", "/", "block")]
 LINK = '<a class="x" href="https://{}/a">x</a> <a href="/own">y</a>'
@@ -39,5 +41,35 @@ def test_rules_and_links(spark):
     assert trust["good.org"] > trust["friend.net"] > trust["friend2.net"] > 0 == trust["alone.net"]
 
 
+def plain_scores(links, seeds):
+    """Scores after the same number of steps, with dictionaries."""
+    score = start = dict(seeds)
+    for _ in range(STEPS):
+        now = {h: (1 - DAMPING) * s for h, s in start.items()}
+        for a, b in links:
+            now[b] = now.get(b, 0) + DAMPING * score.get(a, 0) / sum(x == a for x, _ in links)
+        score = now
+    return score
+
+
+def test_good_hosts_stay(spark):
+    rules = [UrlRule("com", "/ok", "allow"), UrlRule("com", "/bad", "block"), UrlRule("uk", "/bad", "block")]
+    links = [("blog.net", "large.com"), ("fan.net", "mean.com"), ("fan.net", "large.com")]
+    links += [(f"far{k}.net", "mean.com") for k in range(9)]
+    urls = ["large.com/ok"] * 14 + ["large.com/bad"] * 7 + ["large.com/x", "mean.com/x", "mean.com/bad", "even.com/ok", "even.com/bad", "even.com/x"]
+    urls += ["one.co.uk/bad", "one.co.uk/x", "two.co.uk/x", "mean.com/bad", "sub.mean.com/x"]
+    rows = [(k, f"http://{u}", None) for k, u in enumerate(urls)] + [(99, f"http://{a}/", LINK.format(b)) for a, b in links]
+    got = judge_pages(spark.createDataFrame(rows, "page_id bigint, url string, html string"), rules).collect()
+    hosts = {r.host: r for r in got if r.rule is None}
+    blocked = {h for h, r in hosts.items() if r.verdict == "block"}
+    # Those far from it have a trace of distrust; the two under the registry are strangers.
+    assert blocked == {"mean.com", "one.co.uk"}
+    own = [*links, ("mean.com", "sub.mean.com"), ("sub.mean.com", "mean.com")]
+    trust = plain_scores(own, {"large.com": 7})
+    distrust = plain_scores([(b, a) for a, b in own], {"mean.com": 2, "one.co.uk": 1})
+    for host, row in hosts.items():
+        assert (row.trust, row.distrust) == pytest.approx((trust.get(host, 0), distrust.get(host, 0)))
+
+
 def test_empty_table(spark):
     assert judge_pages(spark.createDataFrame([], "page_id bigint, url string, html string"), RULES).collect() == []

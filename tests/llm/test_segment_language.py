@@ -40,18 +40,23 @@ def test_forward_sums_all_segmentations():
 
 
 def test_words():
-    assert words_of("The Été² x1y, 日本 " + "a" * 100) == ["the", "été", "x", "y", "日本", "a" * 96, "a" * 4]
+    assert words_of("The Été² x1y, 日本 " + "a" * 100) == ["the", "été", "x", "y", "日本", "a" * 40, "a" * 40, "a" * 20]
     assert words_of(None) == words_of("² 12 ?!") == []
 
 
 def test_held_out_accuracy(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").withColumn("score", F.lit("clash"))
     held = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    model = fit(docs.filter(~held), fit_documents=60, rounds=2)
+    # Made-up text: letters that the vocabulary lacks, in a run as long as a word gets and longer.
+    strange = "a" + "\u1200\u1280" * 60
+    labelled = docs.select("doc_id", "text", "lang").filter(~held)
+    model = fit(labelled.union(spark.createDataFrame([(-1, strange, "en")], labelled.schema)), fit_documents=60, rounds=2)
+    assert np.isfinite(model.chances).all()
     right = docs.filter(held).select((model.predict(F.col("text"))["lang"] == F.col("lang")).cast("int").alias("right"))
     assert right.agg(F.avg("right")).first()[0] > 0.97
-    odd = spark.createDataFrame([(1, None), (2, ""), (3, "123 ²"), (4, "the of and " * 30_000)], "doc_id bigint, text string")
+    odd = spark.createDataFrame([(1, None), (2, ""), (3, "123 ²"), (4, "the of and " * 30_000), (5, strange)], "doc_id bigint, text string")
     rows = odd.select("doc_id", model.predict(F.col("text")).alias("p")).orderBy("doc_id").collect()
-    assert [r.p.lang for r in rows] == ["und", "und", "und", "en"]
+    assert [r.p.lang for r in rows][:4] == ["und", "und", "und", "en"]
+    assert all(0 <= r.p.score <= 1 for r in rows)
     nothing = fit(docs.limit(0))
     assert odd.select(nothing.predict(F.col("text"))["lang"].alias("x")).distinct().collect()[0].x == "und"

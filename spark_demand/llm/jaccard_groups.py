@@ -24,11 +24,12 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spark_demand.llm.arrow_rows import by_bytes, texts_of
+from spark_demand.llm.arrow_rows import by_bytes, in_lines, texts_of
 from spark_demand.llm.components import connected_components
 from spark_demand.workspace import run_folder, shared_root
 
@@ -52,34 +53,31 @@ BLOCK_SCHEMA = (
 SET_SCHEMA = "doc_id bigint, n int, set_a bigint, set_b bigint, prefix int, shared binary"
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, the same in every task."""
-
-    def __missing__(self, word: bytes) -> int:
-        import xxhash
-
-        if len(self) > 1_000_000:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
-
-
 def mix(keys: np.ndarray) -> np.ndarray:
     """Scatter 64-bit keys so that all their bits count."""
     keys = (keys ^ keys >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
     return keys ^ keys >> np.uint64(29)
 
 
-def shingle_set(words: list[bytes], n: int, hashes: WordHashes) -> np.ndarray:
-    """Distinct hashes of all runs of ``n`` words, sorted; shorter texts are one run."""
-    if not words:
-        return np.empty(0, np.uint64)
-    codes = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    size = min(n, len(words))
-    keys = np.full(len(words) - size + 1, size, np.uint64)
-    for k in range(size):
-        keys = mix(keys * np.uint64(ORDERS[0]) + codes[k : k + len(keys)])
-    return np.unique(keys)
+def shingle_sets_of(texts: list[bytes | None], n: int) -> list[np.ndarray]:
+    """For each text, distinct hashes of all runs of ``n`` words, sorted; shorter texts are one run."""
+    import xxhash
+
+    plain = pa.array([(t or b"").lower().strip() for t in texts], pa.large_binary())
+    words = pc.ascii_split_whitespace(plain.cast(pa.large_string()))
+    numbered = words.flatten().dictionary_encode()
+    # Each distinct word is hashed once per piece of text.
+    distinct = in_lines(numbered.dictionary).split(b"\n")
+    codes = np.array([xxhash.xxh3_64_intdigest(w) for w in distinct], np.uint64)[numbered.indices.to_numpy()]
+    ends = words.offsets.to_numpy().tolist()
+    out = []
+    for text, start, end in zip(plain, ends, ends[1:], strict=False):
+        size = min(n, end - start) if text.as_buffer().size else 0
+        keys = np.full(end - start - size + 1 if size else 0, size, np.uint64)
+        for k in range(size):
+            keys = mix(keys * np.uint64(ORDERS[0]) + codes[start + k : start + k + len(keys)])
+        out.append(np.unique(keys))
+    return out
 
 
 def prefix_size(n: np.ndarray | int, percent: int) -> np.ndarray | int:
@@ -97,6 +95,18 @@ def unpack(data: bytes) -> np.ndarray:
     return wide.view("<u8").ravel()
 
 
+def pack_owners(owners: np.ndarray) -> bytes:
+    """Sorted document numbers as pairs of a number and how often it comes; those without a shingle take no room."""
+    counts = np.bincount(owners)
+    there = np.flatnonzero(counts)
+    return np.stack([there, counts[there]]).astype("<u4").tobytes()
+
+
+def unpack_owners(data: bytes) -> np.ndarray:
+    there, counts = np.frombuffer(data, "<u4").reshape(2, -1)
+    return np.repeat(there, counts).astype(np.int64)
+
+
 def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Per document, its set's size and 128-bit name, and the shingles it shares with others.
 
@@ -114,9 +124,9 @@ def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A block per range and piece of text: hashes, and how many each document has there."""
-        hashes, number = WordHashes(), TaskContext.get().partitionId() << 32
+        number = TaskContext.get().partitionId() << 32
         for batch in by_bytes(batches, "text", BLOCK_BYTES):
-            sets = [shingle_set((t or b"").lower().split(), words, hashes) for t in texts_of(batch.column("text"))]
+            sets = shingle_sets_of(texts_of(batch.column("text")), words)
             sizes = np.array([len(s) for s in sets])
             flat = np.concatenate(sets)
             owner = np.repeat(np.arange(len(sets)), sizes)
@@ -133,8 +143,7 @@ def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
             for k in range(ranges):
                 own = order[cuts[k] : cuts[k + 1]]
                 if len(own):
-                    counts = np.bincount(owner[own], minlength=len(sets)).astype("<u4")
-                    rows.append({"range": k, "block": number, "counts": counts.tobytes(), "shingles": pack(flat[own] // np.uint64(ranges))})
+                    rows.append({"range": k, "block": number, "counts": pack_owners(owner[own]), "shingles": pack(flat[own] // np.uint64(ranges))})
             yield from as_block(rows).to_batches()
             number += 1
 
@@ -152,11 +161,9 @@ def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 times = held[end - len(own) : end]
                 several = times > 1
                 if several.any():
-                    docs_of = np.frombuffer(row["counts"], "<u4")
-                    owner = np.repeat(np.arange(len(docs_of)), docs_of)[several]
+                    owner = unpack_owners(row["counts"])[several]
                     classes = np.minimum(255, 8 * np.log2(times[several])).astype(np.uint8)
-                    kept = np.bincount(owner, minlength=len(docs_of)).astype("<u4")
-                    out.append(row | {"counts": kept.tobytes(), "shingles": pack(own[several]), "classes": classes.tobytes()})
+                    out.append(row | {"counts": pack_owners(owner), "shingles": pack(own[several]), "classes": classes.tobytes()})
         return as_block(out)
 
     def gather(group: pa.Table) -> pa.Table:
@@ -165,8 +172,7 @@ def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
         head = next(r for r in rows if r["sizes"] is not None)
         parts = [r for r in rows if r["sizes"] is None]
         sizes = np.array(head["sizes"], np.int64)
-        each = np.arange(len(sizes))
-        owner = np.concatenate([each[:0], *(np.repeat(each, np.frombuffer(r["counts"], "<u4")) for r in parts)])
+        owner = np.concatenate([np.empty(0, np.int64), *(unpack_owners(r["counts"]) for r in parts)])
         empty = np.empty(0, np.uint64)
         keys = np.concatenate([empty, *(unpack(r["shingles"]) * np.uint64(ranges) + np.uint64(r["range"]) for r in parts)])
         classes = np.concatenate([empty[:0].astype(np.uint8), *(np.frombuffer(r["classes"], np.uint8) for r in parts)])

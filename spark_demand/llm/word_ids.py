@@ -29,7 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Words a worker remembers before it starts afresh; bounds its memory.
-MAX_WORDS = 700_000
+MAX_WORDS = 400_000
 #: Longer words are encoded each time and not remembered.
 MAX_WORD_BYTES = 64
 #: Words that one call of the library encodes.

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import gc
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_demand.workspace import shared_root
@@ -23,6 +25,16 @@ def _stars(edges: DataFrame, larger: bool) -> DataFrame:
     return moved.filter("a != b").distinct()
 
 
+def free_past_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished rounds.
+
+    It does so once the driver has collected what refers to them, which an
+    idle driver puts off while the disks of the executors fill.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` of every node of ``edges`` (``a, b``); the component is its least node.
 
@@ -37,5 +49,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while before != (state := now.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()):
         before = state
         now = _stars(_stars(now, larger=True), larger=False).checkpoint()
+    free_past_shuffles(edges.sparkSession)
     tops = now.select(F.col("b").alias("a"), "b")
     return now.union(tops).distinct().select(F.col("a").alias("node"), F.col("b").alias("component"))

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spark_demand.llm.arrow_rows import by_bytes, in_lines, texts_of
-from spark_demand.llm.components import connected_components
+from spark_demand.llm.components import connected_components, free_past_shuffles
 from spark_demand.workspace import run_folder, shared_root
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -244,6 +244,7 @@ def class_links(sets: DataFrame, percent: int, pivots: Sequence[int] = PIVOTS) -
     spark = sets.sparkSession
     compare = similar(percent)
     held = prefix_rows(sets).checkpoint()
+    free_past_shuffles(spark)
     links = spark.createDataFrame([], "a bigint, b bigint")
     groups = spark.createDataFrame([], "node bigint, component bigint")
 
@@ -273,6 +274,7 @@ def class_links(sets: DataFrame, percent: int, pivots: Sequence[int] = PIVOTS) -
         if not found.isEmpty():
             links = links.union(found)
             groups = connected_components(links)
+        free_past_shuffles(spark)
     return groups
 
 

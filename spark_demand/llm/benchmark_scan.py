@@ -10,11 +10,13 @@ and comparing all words confirms an occurrence.
 from __future__ import annotations
 
 import sys
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,67 +28,104 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 WINDOW = 10
 #: Item text that one pass searches for; more items take more passes.
-PASS_BYTES = 32 << 20
+PASS_BYTES = 16 << 20
 
 FOUND = "n_words bigint, hits array<bigint>, items array<bigint>"
 
 
 class WindowSearch:
-    """Finds all windows of one length."""
+    """Finds all windows of one length.
 
-    def __init__(self, length: int, windows: dict[tuple[bytes, ...], set[int]]):
+    Windows are kept as places in the items' words, in flat arrays: about 40
+    bytes a word.  Pairs of words are told apart by hash; where two share a
+    slot, the smaller shift holds, so no window is missed.
+    """
+
+    def __init__(self, length: int, items: list[tuple[int, list[bytes]]]):
         self.length = length
         self.block = min(2, length)
-        self.longest = length - self.block + 1
-        self.shifts: dict[tuple[bytes, ...], int] = {}
-        self.buckets: dict[tuple[bytes, ...], dict[tuple[bytes, ...], set[int]]] = defaultdict(dict)
-        for window, items in windows.items():
-            for end in range(self.block, length + 1):
-                pair = window[end - self.block : end]
-                self.shifts[pair] = min(self.shifts.get(pair, self.longest), length - end)
-            self.buckets[window[length - self.block :]][window] = items
+        self.words = [w for _, words in items for w in words]
+        sizes = np.array([len(words) for _, words in items])
+        windows = sizes - length + 1
+        first = np.repeat(np.cumsum(sizes) - sizes - np.cumsum(windows) + windows, windows)
+        starts = first + np.arange(len(first))
+        owners = np.repeat(np.array([item for item, _ in items]), windows)
+
+        self.mask = (1 << len(self.words).bit_length()) - 1
+        blocks = zip(*(self.words[k:] for k in range(self.block)), strict=False)
+        slots = np.fromiter(map(hash, blocks), np.int64) & self.mask
+        steps = length - self.block
+        shifts = np.full(self.mask + 1, min(255, steps + 1), np.uint8)
+        for k in range(steps + 1):
+            # Later blocks have smaller shifts and overwrite larger ones.
+            shifts[slots[starts + k]] = min(255, steps - k)
+        self.shifts = shifts.tobytes()
+
+        last = slots[starts + steps]
+        keys = np.fromiter((hash(tuple(self.words[k : k + length])) for k in starts.tolist()), np.int64, len(starts))
+        order = np.lexsort((keys, last))
+        self.buckets = memoryview(np.searchsorted(last[order], np.arange(self.mask + 2)).astype(np.int32))
+        self.keys = memoryview(keys[order])
+        self.starts = memoryview(starts[order].astype(np.int32))
+        self.owners = memoryview(owners[order].astype(np.int32))
 
     def occurrences(self, words: list[bytes]) -> Iterator[tuple[int, set[int]]]:
         """Start of every occurrence and the items that hold the window."""
-        shift, longest, length, block = self.shifts.get, self.longest, self.length, self.block
+        shifts, mask, length, block = self.shifts, self.mask, self.length, self.block
         at, n = length, len(words)
         while at <= n:
-            pair = tuple(words[at - block : at])
-            step = shift(pair, longest)
+            slot = hash(tuple(words[at - block : at])) & mask
+            step = shifts[slot]
             if not step:
-                window = tuple(words[at - length : at])
-                if window in (bucket := self.buckets[pair]):
-                    yield at - length, bucket[window]
+                if items := self.holders(slot, words[at - length : at]):
+                    yield at - length, items
                 step = 1
             at += step
 
+    def holders(self, slot: int, window: list[bytes]) -> set[int]:
+        """Items of the slot's bucket that hold the window, word for word."""
+        key, end = hash(tuple(window)), self.buckets[slot + 1]
+        k = bisect_left(self.keys, key, self.buckets[slot], end)
+        items = set()
+        while k < end and self.keys[k] == key:
+            start = self.starts[k]
+            if self.words[start : start + self.length] == window:
+                items.add(self.owners[k])
+            k += 1
+        return items
+
 
 def searches(texts: Iterable[bytes | None], window: int = WINDOW) -> list[WindowSearch]:
     """One search per window length; an item shorter than ``window`` is one window."""
-    by_length: dict[int, dict[tuple[bytes, ...], set[int]]] = defaultdict(lambda: defaultdict(set))
+    by_length: dict[int, list[tuple[int, list[bytes]]]] = defaultdict(list)
+    known: dict[bytes, bytes] = {}
     for item, text in enumerate(texts):
-        words = plain_words(text)
-        size = min(window, len(words))
-        for k in range(len(words) - size + 1 if size else 0):
-            by_length[size][tuple(words[k : k + size])].add(item)
-    return [WindowSearch(size, windows) for size, windows in by_length.items()]
+        words = [known.setdefault(w, w) for w in plain_words(text)]
+        if words:
+            by_length[min(window, len(words))].append((item, words))
+    return [WindowSearch(size, items) for size, items in by_length.items()]
 
 
-def find_items(text: Column, before: Column | None, texts: list[bytes | None], ids: list, window: int) -> Column:
-    """Positions of hit words and ids of items found in a text, added to those of earlier passes."""
+def find_items(text: Column, before: Column | None, part: Broadcast, window: int) -> Column:
+    """Positions of hit words and ids of items found in a text, added to those of earlier passes.
+
+    ``part`` holds the items' ``texts`` and ``ids``.  A Python worker keeps it
+    from task to task, and with it the search tables that its first task makes.
+    """
     kind = pa.struct({"n_words": pa.int64(), "hits": pa.list_(pa.int64()), "items": pa.list_(pa.int64())})
-    tables: list[list[WindowSearch]] = []
 
     @F.arrow_udf(FOUND)
     def find(values: pa.Array, *earlier: pa.Array) -> pa.Array:
-        if not tables:
-            tables.append(searches(texts, window))
+        held = part.value
+        if "searches" not in held:
+            held["searches"] = searches(held.pop("texts"), window)
+        ids = held["ids"]
         old = earlier[0].to_pylist() if earlier else [None] * len(values)
         rows = []
         for value, past in zip(texts_of(values), old, strict=True):
             words = plain_words(value)
             hits, items = (set(past["hits"]), set(past["items"])) if past else (set(), set())
-            for search in tables[0]:
+            for search in held["searches"]:
                 for start, found in search.occurrences(words):
                     hits.update(range(start, start + search.length))
                     items.update(ids[k] for k in found if ids[k] is not None)
@@ -116,8 +155,9 @@ def scan(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, pass_bytes
     out, before = docs.select(*columns), None
     for part in range(parts):
         rows = items.filter(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()
-        texts, ids = [r["text"].encode() for r in rows], [r["item_id"] for r in rows]
-        out = out.withColumn("found", find_items(F.col("text"), before, texts, ids, window))
+        sent = {"texts": [r["text"].encode() for r in rows], "ids": [r["item_id"] for r in rows]}
+        shared = docs.sparkSession.sparkContext.broadcast(sent)
+        out = out.withColumn("found", find_items(F.col("text"), before, shared, window))
         if part < parts - 1:
             folder = run_folder(docs.sparkSession, "benchmark-scan")
             out.write.parquet(folder)

@@ -14,6 +14,7 @@ import math
 import sys
 from collections import Counter, defaultdict
 from collections.abc import Sequence
+from difflib import SequenceMatcher
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -78,13 +79,73 @@ NOTICES = (
         "fee is hereby granted",
         ("with or without fee is hereby granted",),
     ),
+    Template(
+        "apache",
+        "licensed under the apache license version 2 0 the license you may not use this file except in "
+        "compliance with the license you may obtain a copy of the license at",
+        ("you may not use this file except in compliance with the license",),
+    ),
+    Template(
+        "lgpl",
+        "this library is free software you can redistribute it and or modify it under the terms of the "
+        "gnu lesser general public license as published by the free software foundation",
+        ("free software", "gnu lesser general public license"),
+    ),
+    Template(
+        "agpl",
+        "this program is free software you can redistribute it and or modify it under the terms of the "
+        "gnu affero general public license as published by the free software foundation",
+        ("free software", "gnu affero general public license"),
+    ),
+    Template(
+        "mpl",
+        "this source code form is subject to the terms of the mozilla public license v 2 0 if a copy of "
+        "the mpl was not distributed with this file you can obtain one at",
+        ("subject to the terms of the mozilla public license",),
+    ),
+    Template(
+        "bsd",
+        "neither the name of the copyright holder nor the names of its contributors may be used to endorse "
+        "or promote products derived from this software without specific prior written permission",
+        ("endorse or promote products derived from this software",),
+    ),
+    Template(
+        "zlib",
+        "this software is provided as is without any express or implied warranty in no event will the "
+        "authors be held liable for any damages arising from the use of this software",
+        ("in no event will the authors be held liable",),
+    ),
+    Template(
+        "boost",
+        "permission is hereby granted free of charge to any person or organization obtaining a copy of the "
+        "software and accompanying documentation covered by this license",
+        ("any person or organization obtaining a copy",),
+    ),
+    Template(
+        "unlicense",
+        "this is free and unencumbered software released into the public domain",
+        ("free and unencumbered software",),
+    ),
+    Template(
+        "epl",
+        "this program and the accompanying materials are made available under the terms of the eclipse public license",
+        ("eclipse public license",),
+    ),
+    Template(
+        "cc0",
+        "to the extent possible under law the author has waived all copyright and related or neighboring "
+        "rights to this work",
+        ("waived all copyright and related or neighboring rights",),
+    ),
 )
 
 #: Rare words indexed for each template, and how many must agree on a place in a notice.
 RARE_WORDS = 4
 AGREEING = 2
-#: Share of a notice's words that must stand at its place; single words may differ.
+#: Share of a notice's words that must stand at its place in order; single words may differ, be added or lack.
 LEAST_COVERAGE = 0.8
+#: Words by which added or missing words may shift the parts of a notice.
+DRIFT = 4
 
 FOUND = (
     "n_words bigint, n_base bigint, first_word bigint, last_word bigint, base_labels array<string>, "
@@ -120,15 +181,39 @@ class RareWordIndex:
             for template, k in self.postings[word]
         )
         out: dict[int, list[tuple[int, float]]] = defaultdict(list)
+        notices: dict[int, list[int]] = defaultdict(list)
         for (template, start), count in votes.items():
-            if start >= 0 and count >= self.needed[template]:
-                _, wanted, keys = self.templates[template]
-                there = words[start : start + len(wanted)]
-                covered = sum(a == b for a, b in zip(there, wanted, strict=False)) / len(wanted)
-                if covered == 1 or keys and covered >= LEAST_COVERAGE and all(contains(there, k) for k in keys):
-                    out[template].append((start, covered))
+            _, wanted, keys = self.templates[template]
+            if keys:
+                notices[template].append(start)
+            elif start >= 0 and count >= self.needed[template] and words[start : start + len(wanted)] == wanted:
+                out[template].append((start, 1.0))
+        for template, starts in notices.items():
+            if found := self.notice_places(words, template, sorted(starts), votes):
+                out[template] = found
         return out
 
+    def notice_places(
+        self, words: list[bytes], template: int, starts: list[int], votes: Counter[tuple[int, int]]
+    ) -> list[tuple[int, float]]:
+        """Places of a notice: its rare words agree on a start within ``DRIFT``, its keys and most words stand there."""
+        _, wanted, keys = self.templates[template]
+        found, free = [], -DRIFT
+        for start in starts:
+            near = sum(votes.get((template, k), 0) for k in range(start, start + DRIFT + 1))
+            if start < free or near < self.needed[template]:
+                continue
+            # All rare words may stand behind an added or missing one, so the notice may begin a little off.
+            first = max(0, start - DRIFT)
+            there = words[first : start + len(wanted) + DRIFT]
+            if all(contains(there, k) for k in keys):
+                blocks = SequenceMatcher(None, wanted, there, False).get_matching_blocks()
+                covered = sum(b.size for b in blocks) / len(wanted)
+                if covered >= LEAST_COVERAGE:
+                    found.append((max(0, first + blocks[0].b - blocks[0].a), covered))
+                    free = start + DRIFT + 1
+        return found
+
 
 def word_rarity(docs: DataFrame, templates: Sequence[Template]) -> dict[bytes, float]:
     """Inverse document frequency of every template word, over all documents."""
@@ -152,7 +237,8 @@ def find_licenses(docs: DataFrame, phrases: Sequence[Template] = PHRASES, notice
     null without any.  ``base_labels`` come from the phrases, ``labels`` from
     phrases and notices, both distinct and sorted.  ``score`` is the best
     share of a wording that was found, 0 without any.  Null and empty texts
-    have no words.
+    have no words.  Texts are searched whole, however long; repeated rows each
+    get their own result.
     """
     templates = [*phrases, *notices]
     rarity = word_rarity(docs, templates)

@@ -3,10 +3,11 @@
 import hashlib
 import random
 import re
+import tracemalloc
 
 from pyspark.sql import functions as F
 
-from spark_demand.llm.benchmark_scan import drop_contaminated, item_list_sha256, scan
+from spark_demand.llm.benchmark_scan import drop_contaminated, item_list_sha256, scan, searches
 
 R = random.Random(5)
 VOCABULARY = ["Ab", "cd", "É", "é", "x1", "the", "of", "7"]
@@ -54,3 +55,12 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id bigint, text string")
     assert drop_contaminated(docs, none).count() == len(DOCS)
     assert scan(docs.limit(0), none).collect() == []
+
+
+def test_search_tables_stay_small():
+    texts = [" ".join(f"w{R.randrange(30_000)}" for _ in range(80)).encode() for _ in range(3000)]
+    tracemalloc.start()
+    made = searches(texts)
+    size = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert made and size < 12 * sum(map(len, texts))

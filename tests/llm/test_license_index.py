@@ -32,6 +32,29 @@ def test_places_and_labels(spark):
         assert 0 <= r.f.score <= 1 and (r.f.score > 0) == bool(r.f.labels)
 
 
+def test_notices_with_an_added_or_missing_word(spark):
+    notices = [n for n in NOTICES if n.keys]
+    rows = []
+    for n in notices:
+        words = n.text.split()
+        inside = {k + j for key in n.keys for k in range(len(words)) if words[k : k + len(key.split())] == key.split() for j in range(1, len(key.split()))}
+        for at in range(len(words)):
+            if at not in inside:
+                rows.append((n.label, " ".join(["Some code.", *words[:at], "really", *words[at:], "and more text"])))
+            if at not in inside and at + 1 not in inside:
+                rows.append((n.label, " ".join([*words[:at], *words[at + 1 :]])))
+    docs = spark.createDataFrame(rows, "label string, text string")
+    missed = docs.select("*", find_licenses(docs).alias("f")).filter("NOT array_contains(f.labels, label)").collect()
+    assert missed == []
+
+
+def test_each_notice_has_its_own_label(spark):
+    docs = spark.createDataFrame([(n.label, n.text) for n in NOTICES if n.keys], "label string, text string")
+    named = {r.text: r.f.labels for r in docs.select("*", find_licenses(docs).alias("f")).collect()}
+    others = {"lgpl": ["gpl"], "agpl": ["gpl"]}  # their names hold the name of the general licence
+    assert all(set(named[n.text]) <= {n.label, *others.get(n.label, [])} and n.label in named[n.text] for n in NOTICES if n.keys)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert docs.select(find_licenses(docs)).collect() == []

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 
+from spark_demand.llm import line_dedup
 from spark_demand.llm.line_dedup import BLANKS, drop_common_lines
 
 NOTICE = "Invented notice: all rights of this made-up site are kept."
@@ -37,5 +38,12 @@ def test_matches_brute_force(spark):
         assert sorted(map(tuple, got), key=str) == expected(ROWS, chars, n)
 
 
+def test_lines_below_the_broadcast_share(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "VERY_COMMON", 8)
+    docs = spark.createDataFrame([(*r, "clash") for r in ROWS], "doc_id bigint, text string, lost string, n_lines string")
+    got = drop_common_lines(docs).select("doc_id", "lost", "text", "n_lines", "n_dropped").collect()
+    assert sorted(map(tuple, got), key=str) == expected(ROWS, 40, 5)
+
+
 def test_empty_table(spark):
     assert drop_common_lines(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []

@@ -10,6 +10,8 @@ no unit is ever loaded or counted twice, and nothing is deleted.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -164,63 +166,81 @@ BATCH_LOG_SCHEMA = T.StructType(
 )
 
 
+#: Every so many merges the table is written whole again; the merges between add their own counts only.
+FOLD_EVERY = 30
+
+
+def merged_demand(spark: SparkSession, state: str) -> DataFrame:
+    """The demand table under ``state``: the last whole version and the counts added since."""
+    entries = CommitLog(spark, f"{state}/batches", BATCH_LOG_SCHEMA).read()
+    merges = {r["version"]: r["attempt"] for r in entries.select("version", "attempt").distinct().collect()}
+    whole = max(merges, default=0) // FOLD_EVERY * FOLD_EVERY
+    folders = [f"{state}/target/{attempt}" for version, attempt in merges.items() if version >= whole]
+    if not folders:
+        return spark.createDataFrame([], TARGET_SCHEMA)
+    return _added_up(spark.read.schema(TARGET_SCHEMA).parquet(*folders))
+
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("item", "date").agg(
+        F.sum("quantity").cast("long").alias("quantity"), F.max("last_recorded_day").alias("last_recorded_day")
+    )
+
+
 def merge_daily_batches(
     spark: SparkSession, raw_sales: DataFrame, state: str, max_batches: int | None = None, close_last_day: bool = False
 ) -> DataFrame:
     """Merge every not-yet-merged day of logged lines into the demand table.
 
     A batch is the set of lines whose ``recorded_at`` falls on one calendar
-    day.  The table's next version is the current version plus the pending
-    batches' counts per item and sale day (existing keys add up, new keys
-    are inserted), written to a new folder; only then are the batches logged
-    with that version.  A stop before the log entry leaves a version nobody
-    reads, and the rerun rebuilds it from the last logged version, so no
-    batch is ever counted twice.  The newest day in the log may still get
+    day.  Days are merged oldest first, and the log only grows at its end, so
+    a run reads just the lines recorded after the last merged day.  It writes
+    their counts per item and sale day to a new folder; only then are the
+    batches logged with it, and readers add up the logged folders (existing
+    keys add up, new keys are inserted).  Every ``FOLD_EVERY`` merges the
+    whole table is written anew, so readers never add up more than that.  A
+    stop before the log entry leaves a folder nobody reads, so no batch is
+    ever counted twice.  The newest day in the log may still get
     lines, so it waits until the log has passed it; ``close_last_day`` merges
     it too, for a log that is known to be complete.  With ``max_batches`` only that many of the
     oldest pending days are merged, for running one day at a time.  Returns
     the current table.
     """
     log = CommitLog(spark, f"{state}/batches", BATCH_LOG_SCHEMA)
-    entries = log.read()
-    latest = entries.orderBy(F.col("version").desc()).select("version", "attempt").limit(1).collect()
-    current = (latest[0]["version"], latest[0]["attempt"]) if latest else None
-
-    def table(version_attempt) -> DataFrame:
-        if version_attempt is None:
-            return spark.createDataFrame([], TARGET_SCHEMA)
-        return spark.read.schema(TARGET_SCHEMA).parquet(f"{state}/target/{version_attempt[1]}")
-
-    lines = raw_sales.select(
+    last = log.read().agg(F.max("batch_day").alias("day"), F.max("version").alias("version")).first()
+    lines = raw_sales
+    if last["day"] is not None:
+        # A plain comparison with the column, so that the scan can skip what was merged.
+        after = dt.datetime.combine(last["day"] + dt.timedelta(days=1), dt.time())
+        lines = lines.where(F.col("recorded_at") >= F.lit(after).cast("timestamp_ntz"))
+    lines = lines.select(
         F.to_date("recorded_at").alias("batch_day"),
         F.col("sold_at").alias("ts"),
         F.col("menu").alias("item"),
     )
     if not close_last_day:
         lines = lines.where(F.col("batch_day") < F.lit(lines.agg(F.max("batch_day")).first()[0]))
-    valid = lines.where(P.is_valid_sale()).withColumn("date", F.to_date("ts"))
-    pending = valid.join(entries.select("batch_day"), "batch_day", "left_anti")
+    pending = lines.where(P.is_valid_sale()).withColumn("date", F.to_date("ts"))
     # One row per pending day: at most the number of days in the log.
     days = pending.select("batch_day").distinct().orderBy("batch_day")
     if max_batches is not None:
         days = days.limit(max_batches)
     chosen = [r["batch_day"] for r in days.collect()]
     if not chosen:
-        return table(current)
+        return merged_demand(spark, state)
     if max_batches is not None:
-        pending = pending.where(F.col("batch_day").isin(*chosen))
+        pending = pending.where(F.col("batch_day") <= chosen[-1])
     counts = pending.groupBy("item", "date").agg(
         F.count(F.lit(1)).alias("quantity"), F.max("batch_day").alias("last_recorded_day")
     )
-    merged = table(current).unionByName(counts).groupBy("item", "date").agg(
-        F.sum("quantity").cast("long").alias("quantity"), F.max("last_recorded_day").alias("last_recorded_day")
-    )
-    version = (current[0] if current else 0) + 1
+    version = (last["version"] or 0) + 1
+    if version % FOLD_EVERY == 0:
+        counts = _added_up(merged_demand(spark, state).unionByName(counts))
     attempt = new_attempt()
-    merged.write.parquet(f"{state}/target/{attempt}")
+    counts.write.parquet(f"{state}/target/{attempt}")
     batch_rows = [(d, version, attempt) for d in chosen]
     log.commit(spark.createDataFrame(batch_rows, BATCH_LOG_SCHEMA))
-    return table((version, attempt))
+    return merged_demand(spark, state)
 
 
 def daily_demand_upsert(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,14 +30,21 @@ def sales_by_day(spark: SparkSession, state: str) -> DataFrame:
     return copy.select(BY_DAY_SCHEMA.names)
 
 
+def _on_days(days: list[dt.date | None]) -> Column:
+    """Whether ``sale_date`` is one of ``days``, where null stands for lines without a sale time."""
+    dated = F.coalesce(F.col("sale_date").isin([d for d in days if d is not None]), F.lit(False))
+    return dated | F.col("sale_date").isNull() if None in days else dated
+
+
 def load_sales_by_day(spark: SparkSession, raw_sales: DataFrame, state: str) -> DataFrame:
     """Add the lines that the copy under ``state`` lacks; returns the copy.
 
     The log only grows, so a day with as many lines as before has nothing new
-    and is left alone.  For the other days, the copy's lines are taken away
-    from the log's, repeats counted, and the rest is added in new files of its
-    day.  Lines without a sale time form a day of their own.  A load counts
-    once its record is written, so after a stop the next one starts over.
+    and is left alone, and a day that the copy lacks is added as it is.  For
+    the days that grew, the copy's lines are taken away from the log's,
+    repeats counted, and the rest is added in new files of its day.  Lines
+    without a sale time form a day of their own.  A load counts once its
+    record is written, so after a stop the next one starts over.
     """
     lines = raw_sales.withColumn("sale_date", F.to_date("sold_at"))
     copy = sales_by_day(spark, state)
@@ -43,13 +52,13 @@ def load_sales_by_day(spark: SparkSession, raw_sales: DataFrame, state: str) ->
     counts = lines.groupBy("sale_date").agg(F.count("*").alias("now"))
     grown = counts.join(had, F.col("sale_date").eqNullSafe(F.col("day")), "left").where("now > coalesce(had, 0)")
     # One row per calendar day at most.
-    days = [r["sale_date"] for r in grown.select("sale_date").collect()]
+    days = grown.select("sale_date", F.col("had").isNotNull().alias("known")).collect()
     if not days:
         return copy
-    chosen = F.col("sale_date").isin([d for d in days if d is not None])
-    if None in days:
-        chosen = chosen | F.col("sale_date").isNull()
-    new = lines.where(chosen).exceptAll(copy.where(chosen))
+    new = lines.where(_on_days([r["sale_date"] for r in days if not r["known"]]))
+    known = [r["sale_date"] for r in days if r["known"]]
+    if known:
+        new = new.unionByName(lines.where(_on_days(known)).exceptAll(copy.where(_on_days(known))))
     attempt = new_attempt()
     new.hint("rebalance", "sale_date").write.partitionBy("sale_date").parquet(f"{state}/lines/attempt={attempt}")
     CommitLog(spark, f"{state}/loads", LOADS_SCHEMA).commit(spark.createDataFrame([(attempt,)], LOADS_SCHEMA))

@@ -202,6 +202,27 @@ def test_upsert_one_day_at_a_time_matches_bulk(spark, data_dir, scratch_dir):
     assert table.count() == expected.count()
 
 
+def test_upsert_reads_and_writes_only_new_days(spark, data_dir, scratch_dir, monkeypatch):
+    monkeypatch.setattr(IJ, "FOLD_EVERY", 3)
+    folder = f"{scratch_dir}/log"
+    raw = read_pos_sales(spark, f"{data_dir}/sf0.001").where(F.to_date("recorded_at") < F.lit(dt.date(2024, 1, 8)))
+    raw.write.parquet(folder)
+    merged = 0
+    for day in range(2, 9):
+        log = spark.read.parquet(folder)
+        if day > 2:
+            # Lines of merged days are not read again, so changing them changes nothing.
+            log = log.withColumn("menu", F.when(F.to_date("recorded_at") < F.lit(dt.date(2024, 1, day - 1)), "changed").otherwise(F.col("menu")))
+        log = log.where(F.to_date("recorded_at") < F.lit(dt.date(2024, 1, day)))
+        table = IJ.merge_daily_batches(spark, log, f"{scratch_dir}/state", close_last_day=True)
+        merged += 1
+        assert len({f.rsplit("/", 2)[1] for f in table.inputFiles()}) <= 3
+    expected = P.daily_demand(P.bind_sales(raw))
+    assert merged == 7 and expected.count() > 0
+    got = table.select("item", "date", "quantity")
+    assert got.exceptAll(expected).count() == expected.exceptAll(got).count() == 0
+
+
 def test_series_arrays_give_the_same_pass_as_windows(spark):
     series = _weekly_windows(spark, items=5, days=120)
     windows = Wn.training_windows(series, 30, 30)

@@ -105,7 +105,9 @@ def scan_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def judge_by_compression(spark: SparkSession, folder: str) -> DataFrame:
     """Text measures, compression ratios and the verdict for every document."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    return docs.select("doc_id", compression_bands.measures(F.col("text")).alias("m")).select("doc_id", "m.*")
+    judged = docs.select("doc_id", compression_bands.measures(F.col("text")).alias("m")).select("doc_id", "m.*")
+    # The measures of compression stand last.
+    return judged.select(*(c for c in judged.columns if c not in ("ratio", "bad_chunks")), "ratio", "bad_chunks")
 
 
 def find_benchmark_text(spark: SparkSession, folder: str) -> DataFrame:

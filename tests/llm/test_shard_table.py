@@ -1,5 +1,6 @@
 """The lookup table is even and stable, and every row gets the place its slot names."""
 
+import hashlib
 from collections import Counter
 
 import pytest
@@ -19,6 +20,23 @@ def test_table_is_even_and_moves_little():
     assert moved < 0.1 * len(full)
 
 
+def test_filling_matches_written_out_preferences():
+    for names, slots in ((NAMES, 101), (NAMES[:3], 7), (["only"], 5), ([f"é{k}" for k in range(31)], 31)):
+        wishes = []
+        for name in names:
+            digest = hashlib.blake2b(name.encode(), digest_size=16).digest()
+            first, step = (int.from_bytes(part, "little") for part in (digest[:8], digest[8:]))
+            wishes.append([(first + k * (step % (slots - 1) + 1)) % slots for k in range(slots)])
+            assert sorted(wishes[-1]) == list(range(slots))
+        claimed = {}
+        while len(claimed) < slots:
+            for shard, order in enumerate(wishes):
+                free = [slot for slot in order if slot not in claimed]
+                if free:
+                    claimed[free[0]] = shard
+        assert fill_slots(names, slots) == [claimed[k] for k in range(slots)]
+
+
 def test_bad_tables():
     for names, slots in ((NAMES, 10_000), ([], 7), (["a", "a"], 7), (NAMES, 7)):
         with pytest.raises(ValueError):

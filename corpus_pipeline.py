@@ -25,8 +25,10 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop lines that many documents share; ``n_chars`` follows the text."""
+    """Drop lines that many documents share; ``n_chars``, where there is one, follows the text."""
     cleaned = drop_common_lines(docs).select(docs.columns)
+    if "n_chars" not in docs.columns:
+        return cleaned
     return cleaned.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 

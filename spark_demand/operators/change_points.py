@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spark_demand.operators.quality import canonical_name
+from spark_demand.operators.quality import named_daily_demand
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -82,12 +82,8 @@ def change_points(raw_sales: DataFrame) -> DataFrame:
     item.  Series run from the item's first sale day to the last day of any
     sale, with 0 on days without sales.
     """
-    sales = raw_sales.where("sold_at is not null and menu is not null").select(
-        "menu", F.to_date("sold_at").alias("date"), "sale_id"
-    )
-    spelt = sales.distinct().groupBy("menu", "date").agg(F.count("*").alias("quantity"))
-    daily = spelt.groupBy(canonical_name("menu").alias("item"), "date").agg(F.sum("quantity").alias("quantity"))
-    last = sales.agg(F.max("date").alias("last"))
+    daily = named_daily_demand(raw_sales)
+    last = raw_sales.where("menu is not null").agg(F.to_date(F.max("sold_at")).alias("last"))
     series = daily.groupBy("item").agg(F.min("date").alias("first"), F.collect_list(F.struct("date", "quantity")).alias("sold"))
     series = series.join(F.broadcast(last)).select(
         "item",

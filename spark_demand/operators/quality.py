@@ -116,6 +116,15 @@ def canonical_name(names: pd.Series) -> pd.Series:
     return names.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().lower())
 
 
+def named_daily_demand(raw_sales: DataFrame) -> DataFrame:
+    """``item, date, quantity`` with look-alike spellings as one item and each ``sale_id`` counted once."""
+    sales = raw_sales.where("sold_at is not null and menu is not null").select(
+        "menu", F.to_date("sold_at").alias("date"), "sale_id"
+    )
+    spelt = sales.distinct().groupBy("menu", "date").agg(F.count("*").alias("quantity"))
+    return spelt.groupBy(canonical_name("menu").alias("item"), "date").agg(F.sum("quantity").alias("quantity"))
+
+
 def item_spelling_variants(sales: DataFrame) -> DataFrame:
     """Items whose canonical spelling is shared with another item, for review.
 

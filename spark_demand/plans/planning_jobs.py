@@ -1,7 +1,9 @@
-"""Jobs around a saved model: a forecast per branch, a year ahead, and replacing the model."""
+"""Jobs around a saved model: a forecast per branch, a year ahead, replacing the model, and choosing its history."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -137,3 +139,45 @@ def model_refresh_job(spark: SparkSession, root: str, model_path: str | None = N
         earlier = run_folder(spark, "earlier_model")
         model_path = MJ.train(spark, raw, f"{earlier}/model", earlier, holdout_days=60).model_path
     return refresh_model(spark, raw, model_path, run_folder(spark, "model_refresh"))
+
+
+# --- choosing the length of history ----------------------------------------------------------------
+
+
+def tune_model(
+    spark: SparkSession, raw_sales: DataFrame, model_path: str, work: str, contexts: tuple[int, ...] = (14, 30, 60), days: int = 30
+) -> DataFrame:
+    """Fit one model per length of history and save the one that forecasts held-out days best.
+
+    No model sees the last ``2 * days`` days.  The first half of them
+    (``valid_loss``) chooses the model; the second half (``test_loss``) tells
+    how well the choice does on days that had no part in it.  All are judged on
+    the items with enough history for the longest.  Returns ``context_days,
+    valid_loss, test_loss, windows, chosen``.
+    """
+    fits = {c: MJ.train(spark, raw_sales, f"{work}/{c}/model", f"{work}/{c}", context_days=c, holdout_days=2 * days) for c in sorted(contexts)}
+    longest = max(fits)
+    daily, cutoff, last = fits[longest].daily, fits[longest].cutoff, fits[longest].last_day
+    valid = written_once(MJ.windows_at(daily, cutoff, last, longest, days), f"{work}/valid")
+    test = MJ.windows_at(daily, cutoff + dt.timedelta(days=days), last, longest, days)
+    test = written_once(test.join(valid.select("item"), "item", "left_semi"), f"{work}/test")
+
+    def loss(model: Mdl.QuantileForecaster, windows: DataFrame) -> float | None:
+        recent = windows.withColumn("context", F.slice("context", longest - model.context_days + 1, model.context_days))
+        rows = Mdl.score(recent, model, days).select("quantiles", F.element_at("target", F.col("step")).alias("actual"))
+        return M.pinball_by_level(rows, [], levels=model.levels).agg(F.avg("loss")).first()[0]
+
+    losses = {c: (loss(fit.model, valid), loss(fit.model, test)) for c, fit in fits.items()}
+    windows = valid.count()
+    # Without an item to judge by, the shortest history holds.
+    chosen = min(losses, key=lambda c: (losses[c][0] or 0.0, c))
+    best = S.load_model(spark, fits[chosen].model_path)
+    S.save_model(spark, model_path, best.model, best.dictionary, best.scaler, best.settings)
+    rows = [(c, *both, windows, c == chosen) for c, both in losses.items()]
+    return spark.createDataFrame(rows, "context_days int, valid_loss double, test_loss double, windows bigint, chosen boolean")
+
+
+def tune_model_job(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Choose between 14, 30 and 60 days of history and save the model at ``model_path``."""
+    work = run_folder(spark, "tune_model")
+    return tune_model(spark, read_pos_sales(spark, root), model_path or f"{work}/model", work)

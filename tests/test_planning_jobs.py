@@ -120,3 +120,19 @@ def test_refresh_keeps_the_better_model(spark, data_dir, saved_model):
     rows = PJ.refresh_model(spark, raw, poor, run_folder(spark, "refresh")).collect()
     assert {r.promoted for r in rows} == {True}
     assert S.load_model(spark, poor).model.weights[..., 0].max() < 50
+
+
+def test_later_sales_do_not_change_the_chosen_history(spark, data_dir, scratch_dir):
+    raw = read_pos_sales(spark, f"{data_dir}/sf0.001")
+    rows = PJ.tune_model(spark, raw, f"{scratch_dir}/model", f"{scratch_dir}/work", contexts=(14, 30)).collect()
+    chosen = [r.context_days for r in rows if r.chosen]
+    assert chosen == [min(rows, key=lambda r: (r.valid_loss, r.context_days)).context_days]
+    assert rows[0].windows == rows[1].windows > 0
+    saved = S.load_model(spark, f"{scratch_dir}/model")
+    assert [saved.model.context_days] == chosen and saved.settings["cutoff"] == "2025-05-01"
+
+    # Every sale of the last 30 days counts twice.
+    late = raw.where(F.col("sold_at") >= F.lit(dt.datetime(2025, 6, 1)))
+    again = PJ.tune_model(spark, raw.union(late), f"{scratch_dir}/later", f"{scratch_dir}/again", contexts=(14, 30)).collect()
+    assert [(r.valid_loss, r.chosen) for r in again] == [(r.valid_loss, r.chosen) for r in rows]
+    assert all(a.test_loss != b.test_loss for a, b in zip(rows, again))

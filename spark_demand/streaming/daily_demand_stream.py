@@ -21,6 +21,8 @@ replays a batch never counts it twice and nothing is overwritten.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -142,12 +144,12 @@ def start_stream(
     state: str,
     file_pattern: str = "*.parquet",
     files_per_batch: int | None = None,
-    kind: type[DailyDemandStream] = DailyDemandStream,
+    kind: Callable[[str], Any] = DailyDemandStream,
 ):
     """Start the streaming count over the Parquet files of ``folder``.
 
-    ``file_pattern`` selects the log's files within the folder; ``kind`` is
-    what processes the batches.  Returns
+    ``file_pattern`` selects the log's files within the folder; ``kind`` makes
+    what processes the batches, given the state folder.  Returns
     ``(query, stream)``; the query's checkpoint lives under ``state``.
     """
     stream = kind(state)
@@ -164,8 +166,8 @@ def start_stream(
     return query, stream
 
 
-def stream_whole_log(spark: SparkSession, root: str, kind: type[DailyDemandStream]) -> DailyDemandStream:
-    """Stream the whole sales log of the folder ``root`` through ``kind``; returns it when all is read."""
+def stream_whole_log(spark: SparkSession, root: str, kind: Callable[[str], Any]) -> Any:
+    """Stream the whole sales log of the folder ``root`` through what ``kind`` makes; returns that when all is read."""
     from spark_demand.workspace import is_folder, run_folder
 
     state = run_folder(spark, kind.__name__)

@@ -44,7 +44,10 @@ _READ = bytes.maketrans(_LETTERS + b".,;:!?\v\f\r\t", _LETTERS.lower() + b"\n" *
 
 
 def text_windows(texts: list[bytes | None], longest: int) -> tuple[np.ndarray, pa.Array]:
-    """A row of word numbers per word of the texts, and the words.  Beyond the piece it is -1."""
+    """A row of word numbers per word of the texts, and the words.  Beyond the piece it is -1.
+
+    The mark of a piece's end is an empty word among them, which no row names.
+    """
     joined = b"\n".join(t or b"" for t in texts).translate(_READ).replace(b"\n", b" \n ")
     whole = pa.array([joined], pa.large_binary()).cast(pa.large_string())
     words = pc.split_pattern(whole, " ").flatten()
@@ -56,7 +59,7 @@ def text_windows(texts: list[bytes | None], longest: int) -> tuple[np.ndarray, p
     columns = [codes[:size]]
     for k in range(1, longest):
         columns.append(np.where(columns[-1] < 0, -1, codes[k : k + size]))
-    return np.stack(columns)[:, columns[0] >= 0], numbered.dictionary
+    return np.stack(columns)[:, columns[0] >= 0], pc.replace_substring(numbered.dictionary, "\n", "")
 
 
 def group_starts(columns: np.ndarray) -> np.ndarray:

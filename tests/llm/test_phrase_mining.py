@@ -53,6 +53,20 @@ def test_phrases_with_odd_rows(spark):
         assert sorted(map(tuple, got.collect())) == want
 
 
+def test_a_phrase_spread_over_many_tasks_is_counted_whole(spark):
+    # Made up: in each text another word comes before the first "and".
+    docs = [(f"w{i}\nv{i} and\nsalt and pepper", "en", 1, 2) for i in range(48)]
+    frame = spark.createDataFrame(docs, SCHEMA).repartition(24)
+    want = plain_collocations(docs, 3, 10, 50, 2000)
+    assert any(row[2:4] == ("salt and pepper", 48) for row in want)
+    # Small tasks stay apart, as those of large tables do.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert sorted(map(tuple, collocations(frame).collect())) == want
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_empty_table_and_frequent_words(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).collect() == []
     # The products behind the score exceed 64 bits.

@@ -107,6 +107,18 @@ def unpack_owners(data: bytes) -> np.ndarray:
     return np.repeat(there, counts).astype(np.int64)
 
 
+def how_common(keys: np.ndarray) -> np.ndarray:
+    """For each key, a class of how often it comes, 0 for once.  Holds three arrays of the keys' size at most."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.concatenate([np.ones(min(1, len(keys)), bool), keys[1:] != keys[:-1]]))
+    times = np.diff(starts, append=len(keys))
+    del keys, starts
+    classes = np.empty(len(order), np.uint8)
+    classes[order] = np.repeat(np.minimum(255, 8 * np.log2(times)).astype(np.uint8), times)
+    return classes
+
+
 def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Per document, its set's size and 128-bit name, and the shingles it shares with others.
 
@@ -153,17 +165,15 @@ def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
         out = [r for r in rows if r["shingles"] is None]
         rows = [r for r in rows if r["shingles"] is not None]
         if rows:
-            keys = [unpack(r["shingles"]) for r in rows]
-            _, which, counts = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
-            held = counts[which]
-            ends = np.cumsum([len(k) for k in keys])
-            for row, own, end in zip(rows, keys, ends.tolist(), strict=True):
-                times = held[end - len(own) : end]
-                several = times > 1
+            lengths = [len(r["shingles"]) * 8 // BITS for r in rows]
+            held = how_common(unpack(b"".join(r["shingles"] for r in rows)))
+            for row, end, length in zip(rows, np.cumsum(lengths).tolist(), lengths, strict=True):
+                classes = held[end - length : end]
+                several = classes > 0
                 if several.any():
                     owner = unpack_owners(row["counts"])[several]
-                    classes = np.minimum(255, 8 * np.log2(times[several])).astype(np.uint8)
-                    out.append(row | {"counts": pack_owners(owner), "shingles": pack(own[several]), "classes": classes.tobytes()})
+                    own = unpack(row["shingles"])[several]
+                    out.append(row | {"counts": pack_owners(owner), "shingles": pack(own), "classes": classes[several].tobytes()})
         return as_block(out)
 
     def gather(group: pa.Table) -> pa.Table:

@@ -1,11 +1,13 @@
 """Groups against comparing all pairs of sets, on made-up copies and edits."""
 
 import random
+import tracemalloc
 
+import numpy as np
 import pytest
 
 from spark_demand.llm.components import connected_components
-from spark_demand.llm.jaccard_groups import near_duplicate_groups
+from spark_demand.llm.jaccard_groups import how_common, near_duplicate_groups
 
 R = random.Random(11)
 VOCABULARY = [f"w{k}" for k in range(400)] + ["Éa", "éa", "X.", "x."]
@@ -87,3 +89,17 @@ def test_components(spark):
     edges = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 140)] + [(7, 7), (200, 199), (199, 200), (300, 300)]
     found = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()))
     assert found == {**{k: 0 for k in range(41)}, **{k: 100 for k in range(100, 140)}, 199: 199, 200: 199}
+
+
+def test_counting_shingles_takes_little_memory():
+    draw = np.random.default_rng(3)
+    keys = draw.integers(0, 300_000, 400_000).astype(np.uint64)
+    keys[:1000] = 7
+    tracemalloc.start()
+    classes = how_common(keys)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    times = np.bincount(keys.astype(np.int64))[keys]
+    assert (classes == np.where(times > 1, np.minimum(255, 8 * np.log2(times)), 0).astype(np.uint8)).all()
+    assert peak < 5 * keys.nbytes
+    assert len(how_common(keys[:0])) == 0

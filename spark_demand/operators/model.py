@@ -46,6 +46,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FEATURES = ("bias", "context_quantile", "same_weekday_mean", "last_week_mean")
 BASELINE_WEIGHTS = (0.0, 1.0, 0.0, 0.0)
+#: Places of the features that are the same for every step, and of the one that is not.
+STEPLESS, WEEKDAY = [0, 1, 3], 2
 _CHUNK = 2048
 ALL_WINDOWS = slice(None)
 _DECIMAL = "decimal(38,12)"
@@ -91,20 +93,30 @@ def _quantiles(sorted_rows: np.ndarray, levels: Sequence[float]) -> np.ndarray:
     return out
 
 
-def design(context: np.ndarray, horizon_days: int, levels: Sequence[float]) -> tuple[np.ndarray, np.ndarray]:
-    """Scale ``(n,)`` and features ``(n, H, Q, F)`` of context rows ``(n, L)``."""
+def window_features(
+    context: np.ndarray, horizon_days: int, levels: Sequence[float]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Scale ``(n,)``, context quantiles ``(n, Q)``, same-weekday means ``(n, H)`` and last-week mean ``(n,)``."""
     n, L = context.shape
     s = context.mean(axis=1) + 1.0
     z = context / s[:, None]
     cq = _quantiles(np.sort(z, axis=1), levels)
     wk = np.empty((n, horizon_days))
     for h in range(1, horizon_days + 1):
+        if h > 7:  # the same weekday as a week before
+            wk[:, h - 1] = wk[:, h - 8]
+            continue
         # Context day j (0-based, day o - L + 1 + j) shares the target day's
         # weekday when (o + h) - (o - L + 1 + j) is a multiple of 7.
         cols = [j for j in range(L) if (L - 1 + h - j) % 7 == 0]
         wk[:, h - 1] = z[:, cols].mean(axis=1) if cols else z.mean(axis=1)
-    last7 = z[:, -min(7, L):].mean(axis=1)
-    X = np.empty((n, horizon_days, len(levels), len(FEATURES)))
+    return s, cq, wk, z[:, -min(7, L):].mean(axis=1)
+
+
+def design(context: np.ndarray, horizon_days: int, levels: Sequence[float]) -> tuple[np.ndarray, np.ndarray]:
+    """Scale ``(n,)`` and features ``(n, H, Q, F)`` of context rows ``(n, L)``."""
+    s, cq, wk, last7 = window_features(context, horizon_days, levels)
+    X = np.empty((len(s), horizon_days, len(levels), len(FEATURES)))
     X[..., 0] = 1.0
     X[..., 1] = cq[:, None, :]
     X[..., 2] = wk[:, :, None]
@@ -190,7 +202,6 @@ def _pass_function(
     ``chunks`` turns the partition's batches into (context, target) blocks.
     """
     H, Q, Fn = weights.shape
-    q = np.asarray(levels)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         A = np.zeros((H, Q, Fn, Fn))
@@ -198,18 +209,28 @@ def _pass_function(
         losses = np.zeros((len(candidates), H, Q))
         count = 0.0
         for ctx, tgt in chunks(batches):
-            s, X = design(ctx, H, levels)
-            u = tgt[:, :, None] / s[:, None, None]
-            # Batched over (step, level): X as (H, Q, n, F).
-            Xt = np.ascontiguousarray(X.transpose(1, 2, 0, 3))
-            r = u - np.einsum("nhqf,hqf->nhq", X, weights)
-            a = (s[:, None, None] / (2.0 * np.maximum(np.abs(r), epsilon))).transpose(1, 2, 0)
-            A += np.matmul(Xt.swapaxes(-1, -2), Xt * a[..., None])
-            rhs = a * u.transpose(1, 2, 0) + (q[None, :, None] - 0.5) * s[None, None, :]
-            b += np.matmul(Xt.swapaxes(-1, -2), rhs[..., None])[..., 0]
-            for k, w in enumerate(candidates):
-                rk = r if w is weights else u - np.einsum("nhqf,hqf->nhq", X, w)
-                losses[k] += (s[:, None, None] * np.maximum(q * rk, (q - 1.0) * rk)).sum(axis=0)
+            # Only the weekday mean depends on the step, so sums over the other
+            # features are plain matrix products, one level at a time.
+            s, cq, wk, last7 = window_features(ctx, H, levels)
+            u = tgt / s[:, None]
+            for j, level in enumerate(levels):
+                x = np.stack([np.ones(len(s)), cq[:, j], last7])
+                residual = lambda w, x=x, j=j: u - x.T @ w[:, j, STEPLESS].T - wk * w[:, j, WEEKDAY]
+                r = residual(weights)
+                a = s[:, None] / (2.0 * np.maximum(np.abs(r), epsilon))
+                a_wk = a * wk
+                for k, f in enumerate(STEPLESS):
+                    A[:, j, f, STEPLESS] += ((x * x[k]) @ a).T
+                cross = (x @ a_wk).T
+                A[:, j, WEEKDAY, STEPLESS] += cross
+                A[:, j, STEPLESS, WEEKDAY] += cross
+                A[:, j, WEEKDAY, WEEKDAY] += np.einsum("nh,nh->h", a_wk, wk)
+                rhs = a * u + (level - 0.5) * s[:, None]
+                b[:, j, STEPLESS] += (x @ rhs).T
+                b[:, j, WEEKDAY] += np.einsum("nh,nh->h", rhs, wk)
+                for k, w in enumerate(candidates):
+                    rk = r if w is weights else residual(w)
+                    losses[k, :, j] += s @ np.maximum(level * rk, (level - 1.0) * rk)
             count += len(ctx)
         stats = np.concatenate([A.ravel(), b.ravel(), losses.ravel(), [count]])
         yield pd.DataFrame({"stats": [stats.tolist()]})

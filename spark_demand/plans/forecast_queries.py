@@ -140,12 +140,13 @@ def item_bands(spark: SparkSession, root: str) -> DataFrame:
     The rows are written under a fresh run folder partitioned by item, the
     layout a chart service reads one item at a time, and read back.
     """
-    from spark_demand.sources.writers import write_item_bands
+    from spark_demand.sources.writers import read_item_bands, write_item_bands
     from spark_demand.workspace import run_folder
 
     bands = R.item_bands(_saved(spark, root))
     out = run_folder(spark, "item_bands")
-    return write_item_bands(bands, out)
+    write_item_bands(bands, out)
+    return read_item_bands(spark, out, bands.schema)
 
 
 ITEM_BANDS_SQL = f"""

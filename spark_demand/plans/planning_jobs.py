@@ -73,7 +73,9 @@ def long_forecast(sales: DataFrame, saved: S.SavedModel, days: int) -> DataFrame
         raise ValueError(f"a model of {horizon} days has no whole week to repeat")
     weeks = F.sequence(F.lit(0), F.lit(days) - F.col("step"), F.lit(WEEK))
     ahead = F.when(F.col("step") > horizon - WEEK, weeks).otherwise(F.array(F.lit(0)))
-    rows = own.withColumn("ahead", F.explode(ahead))
+    # The model's own days are few bytes and would all be repeated by one task.
+    spread = own.repartition(sales.sparkSession.sparkContext.defaultParallelism, "item")
+    rows = spread.withColumn("ahead", F.explode(ahead))
     return rows.withColumns(
         {
             "step": F.col("step") + F.col("ahead"),

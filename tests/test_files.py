@@ -250,6 +250,14 @@ def test_true_is_no_sale_time(spark):
     assert [(r.row_number, r.ts_text, r.ts) for r in rows] == [(2, None, None), (3, None, dt.datetime(2024, 3, 1, 12))]
 
 
+def test_band_files_do_not_grow_with_the_items(spark, scratch_dir):
+    bands = spark.range(1500).selectExpr("concat('dish/', id) item", "id + 0.5 forecast")
+    W.write_item_bands(bands, f"{scratch_dir}/bands")
+    back = W.read_item_bands(spark, f"{scratch_dir}/bands", bands.schema)
+    assert sorted(back.collect()) == sorted(bands.collect())
+    assert len(back.inputFiles()) <= 256
+
+
 def test_decoded_sheets_leave_a_task_file_by_file():
     content = _workbook([[("n", 45352.5), ("s", "bun")]] * 3000)
     files = pd.DataFrame({"path": [f"{k}.xlsx" for k in range(12)], "content": [content] * 12})

@@ -37,8 +37,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Shingles of a hash range, about; bounds the memory of a task.
 RANGE_SHINGLES = 3_000_000
+#: Parts in which a range's shingles are counted, one after the other.
+COUNT_PARTS = 8
 #: Text bytes whose shingles travel together.
 BLOCK_BYTES = 4 << 20
+#: Bytes of text, or of counted shingles, that a task unpacks at a time.
+PIECE_BYTES = 1 << 20
 #: Hash bits of a shingle within its range.
 BITS = 40
 #: Pivots of each shingle's classes in the rounds before the last.
@@ -119,6 +123,16 @@ def how_common(keys: np.ndarray) -> np.ndarray:
     return classes
 
 
+def how_common_packed(shingles: Sequence[bytes | pa.Buffer]) -> np.ndarray:
+    """``how_common`` of packed shingles, joined in order.  Equal ones fall into one part; parts are unpacked in turn."""
+    packed = np.frombuffer(b"".join(shingles), np.uint8).reshape(-1, BITS // 8)
+    classes = np.empty(len(packed), np.uint8)
+    for part in range(COUNT_PARTS):
+        own = np.flatnonzero(packed[:, 0] % COUNT_PARTS == part)
+        classes[own] = how_common(unpack(packed[own].tobytes()))
+    return classes
+
+
 def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Per document, its set's size and 128-bit name, and the shingles it shares with others.
 
@@ -138,7 +152,8 @@ def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
         """A block per range and piece of text: hashes, and how many each document has there."""
         number = TaskContext.get().partitionId() << 32
         for batch in by_bytes(batches, "text", BLOCK_BYTES):
-            sets = shingle_sets_of(texts_of(batch.column("text")), words)
+            pieces = by_bytes(iter([batch]), "text", PIECE_BYTES)
+            sets = [s for piece in pieces for s in shingle_sets_of(texts_of(piece.column("text")), words)]
             sizes = np.array([len(s) for s in sets])
             flat = np.concatenate(sets)
             owner = np.repeat(np.arange(len(sets)), sizes)
@@ -159,22 +174,25 @@ def shingle_sets(docs: DataFrame, words: int, percent: int) -> DataFrame:
             yield from as_block(rows).to_batches()
             number += 1
 
-    def count(group: pa.Table) -> pa.Table:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Keep the shingles of a range that several documents hold, with a class of how many."""
-        rows = group.to_pylist()
-        out = [r for r in rows if r["shingles"] is None]
-        rows = [r for r in rows if r["shingles"] is not None]
-        if rows:
-            lengths = [len(r["shingles"]) * 8 // BITS for r in rows]
-            held = how_common(unpack(b"".join(r["shingles"] for r in rows)))
-            for row, end, length in zip(rows, np.cumsum(lengths).tolist(), lengths, strict=True):
-                classes = held[end - length : end]
+        group = list(batches)
+        held = how_common_packed([s.as_buffer() for b in group for s in b.column("shingles") if s.is_valid])
+        end = 0
+        for piece in by_bytes(iter(group), "shingles", PIECE_BYTES):
+            out = []
+            for row in piece.to_pylist():
+                if row["shingles"] is None:
+                    out.append(row)
+                    continue
+                start, end = end, end + len(row["shingles"]) * 8 // BITS
+                classes = held[start:end]
                 several = classes > 0
                 if several.any():
                     owner = unpack_owners(row["counts"])[several]
                     own = unpack(row["shingles"])[several]
                     out.append(row | {"counts": pack_owners(owner), "shingles": pack(own), "classes": classes[several].tobytes()})
-        return as_block(out)
+            yield from as_block(out).to_batches()
 
     def gather(group: pa.Table) -> pa.Table:
         """Put a block's documents together again, with what is left of their sets."""
@@ -214,8 +232,10 @@ def similar(percent: int):
             return ranks if size >= len(ranks) else np.partition(ranks, size - 1)[:size]
 
         out = []
-        for m, p, x, n, q, y in zip(*(v.to_pylist() for v in (n_a, p_a, a, n_b, p_b, b)), strict=True):
-            x, y = np.frombuffer(x, "<u8"), np.frombuffer(y, "<u8")
+        sizes = (v.to_pylist() for v in (n_a, p_a, n_b, p_b))
+        for m, p, n, q, x, y in zip(*sizes, a, b, strict=True):
+            # The sets are read where they lie; a list of them all would hold them twice.
+            x, y = np.frombuffer(x.as_buffer(), "<u8"), np.frombuffer(y.as_buffer(), "<u8")
             common = 0
             if all(len(np.intersect1d(first(x, p, o), first(y, q, o), True)) for o in ORDERS):
                 common = len(np.intersect1d(x, y, True))
@@ -234,8 +254,8 @@ def prefix_rows(sets: DataFrame) -> DataFrame:
 
     @F.arrow_udf("array<bigint>")
     def prefix(shared: pa.Array, size: pa.Array) -> pa.Array:
-        rows = zip(shared.to_pylist(), size.to_pylist(), strict=True)
-        return pa.array([np.frombuffer(data, "<i8")[:k] for data, k in rows], pa.list_(pa.int64()))
+        rows = zip(shared, size.to_pylist(), strict=True)
+        return pa.array([np.frombuffer(data.as_buffer(), "<i8")[:k] for data, k in rows], pa.list_(pa.int64()))
 
     rows = sets.select("rep", "n", "shared", F.posexplode(prefix("shared", "prefix")).alias("at", "shingle"))
     rows = rows.select("shingle", "rep", "n", (F.octet_length("shared") / 8 - F.col("at")).cast("int").alias("left"))

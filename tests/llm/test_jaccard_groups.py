@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from spark_demand.llm.components import connected_components
-from spark_demand.llm.jaccard_groups import how_common, near_duplicate_groups
+from spark_demand.llm.jaccard_groups import how_common, how_common_packed, near_duplicate_groups, pack
 
 R = random.Random(11)
 VOCABULARY = [f"w{k}" for k in range(400)] + ["Éa", "éa", "X.", "x."]
@@ -103,3 +103,17 @@ def test_counting_shingles_takes_little_memory():
     assert (classes == np.where(times > 1, np.minimum(255, 8 * np.log2(times)), 0).astype(np.uint8)).all()
     assert peak < 5 * keys.nbytes
     assert len(how_common(keys[:0])) == 0
+
+
+def test_packed_shingles_are_counted_in_parts():
+    draw = np.random.default_rng(4)
+    keys = draw.integers(0, 300_000, 400_000).astype(np.uint64) * np.uint64(3_000_017)
+    keys[:1000] = 7
+    blocks = [pack(part) for part in np.split(keys, 100)]
+    tracemalloc.start()
+    classes = how_common_packed(blocks)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (classes == how_common(keys)).all()
+    assert peak < 3 * sum(map(len, blocks))
+    assert len(how_common_packed([])) == 0
